@@ -8,6 +8,8 @@ shared checkpoint folder, so runs never collide.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,14 @@ from tidewater.plans.records import records as feed_records
 from tidewater.sinks import tables as TB
 from tidewater.sinks.writers import append, print_counts
 from tidewater.sources.tables import read_record_feed, read_record_feed_stream, read_table_stream
-from tidewater.streaming.append import stream_append
+from tidewater.streaming.append import (
+    BatchWriter,
+    at_least_once_writer,
+    checkpoint_run_id,
+    replay_safe_writer,
+    run_batches,
+    stream_append,
+)
 from tidewater.workspace import new_run_dir, unique_name
 
 # The catalog records are loaded into when none is named: the session's own.
@@ -30,11 +39,12 @@ def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_record_feed_stream(spark, table_file(folder, "record_feed"))
 
 
-def _new_path_table(spark: SparkSession, label: str, columns: str = schemas.RECORD_TABLE_COLUMNS):
+def _new_path_table(spark: SparkSession, label: str, columns: str = schemas.RECORD_TABLE_COLUMNS,
+                    partitioned_by: str | None = None):
     """Create an empty table in a fresh path warehouse; returns (name, warehouse, db, table)."""
     warehouse = new_run_dir(spark, label) + "/warehouse"
     db, table = unique_name("db"), "table1"
-    name = TB.create_path_table(spark, warehouse, db, table, columns)
+    name = TB.create_path_table(spark, warehouse, db, table, columns, partitioned_by=partitioned_by)
     return name, warehouse, db, table
 
 
@@ -227,4 +237,92 @@ def word_count_print_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, out)
 
 
+def new_record_table(spark: SparkSession, label: str, columns: str = "id BIGINT, data STRING") -> str:
+    """An empty destination table in a fresh path warehouse; returns its name."""
+    return _new_path_table(spark, label, columns)[0]
+
+
+def append_arrivals(spark: SparkSession, landing_dir: str, arrivals: Iterable[Callable[[], None]]) -> DataFrame:
+    """Stream feed files from a landing folder into a table, one run per arrival.
+
+    Before each run, ``arrival()`` lands more files; the run consumes what is
+    present and stops, and the next run resumes on the same checkpoint, so
+    every landed row is appended exactly once.
+    """
+    name = new_record_table(spark, "arrivals")
+    checkpoint = new_run_dir(spark, "checkpoint")
+    for arrive in arrivals:
+        arrive()
+        feed = read_record_feed_stream(spark, landing_dir)
+        stream_append(R.map_record(feed, "id", "data"), name, checkpoint)
+    return spark.table(name)
+
+
+def mixed_batch_stream_load(spark: SparkSession, earlier: DataFrame, landing_dir: str) -> DataFrame:
+    """Batch-append ``earlier`` records, stream-append the feed files of
+    ``landing_dir``, then batch-append ``earlier`` again; read the table back.
+
+    Both writers go through the catalog table, so neither hides the other's rows.
+    """
+    name = new_record_table(spark, "mixed")
+    records = R.map_record(earlier, "id", "data")
+    append(records, name)
+    stream_append(R.map_record(read_record_feed_stream(spark, landing_dir), "id", "data"), name,
+                  new_run_dir(spark, "checkpoint"))
+    append(records, name)
+    return spark.table(name)
+
+
+def new_batch_log_table(spark: SparkSession, replay_safe: bool) -> str:
+    """Table logging which checkpoint and batch delivered each record.
+
+    The replay-safe form adds a final ``load_id`` partition column.
+    """
+    if replay_safe:
+        columns = schemas.BATCH_LOG_COLUMNS + ", load_id STRING"
+        return _new_path_table(spark, "batch_log", columns, partitioned_by="load_id")[0]
+    return _new_path_table(spark, "batch_log", schemas.BATCH_LOG_COLUMNS)[0]
+
+
+BatchHook = Callable[[DataFrame, int, BatchWriter], None]
+
+
+def load_batches(
+    spark: SparkSession,
+    batches_dir: str,
+    table: str,
+    checkpoint: str,
+    replay_safe: bool = True,
+    on_batch: BatchHook | None = None,
+    max_restarts: int = 0,
+) -> int:
+    """Append landed feed batches (one file per micro-batch) to a batch log table.
+
+    Files are consumed one per micro-batch in landing order. ``on_batch``
+    receives each micro-batch, its id and the writer, and decides how to
+    write it (by default it writes the whole batch). A failed micro-batch
+    stops the query, which is restarted on the same checkpoint up to
+    ``max_restarts`` times; with ``replay_safe`` the retried batch replaces
+    the partial output of the failed attempt. Returns the restarts used.
+    """
+    stream = read_table_stream(spark, batches_dir, schemas.FEED_BATCH, max_files_per_trigger=1).select(
+        "checkpoint", "batch_no", "seq", "id", "data"
+    )
+    write = (
+        replay_safe_writer(table, checkpoint_run_id(spark, checkpoint))
+        if replay_safe
+        else at_least_once_writer(table)
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if on_batch is None:
+            write(batch, batch_id)
+        else:
+            on_batch(batch, batch_id, write)
+
+    restarts = run_batches(stream, checkpoint, write_batch, max_restarts)
+    spark.catalog.refreshTable(table)
+    return restarts
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["T"]

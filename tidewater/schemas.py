@@ -78,3 +78,13 @@ CATALOG_OPTIONS = StructType(
 # Word counts as stored and printed; counts are 64-bit.
 WORD_COUNT = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
 WORD_COUNT_COLUMNS = "word STRING, cnt BIGINT"
+
+# One micro-batch of the feed as landed for replay: the feed's columns plus
+# the checkpoint the batch belongs to and its number within it.
+FEED_BATCH = StructType(
+    RECORD_FEED.fields
+    + [StructField("checkpoint", StringType()), StructField("batch_no", LongType())]
+)
+
+# Rows of a batch load log: which batch of which checkpoint delivered a record.
+BATCH_LOG_COLUMNS = "checkpoint STRING, batch_no BIGINT, seq BIGINT, id BIGINT, data STRING"

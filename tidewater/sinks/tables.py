@@ -46,6 +46,7 @@ def create_table(
     catalog: str | None = None,
     location: str | None = None,
     provider: str | None = DEFAULT_PROVIDER,
+    partitioned_by: str | None = None,
 ) -> None:
     """CREATE TABLE IF NOT EXISTS with a column list (comments allowed).
 
@@ -53,9 +54,10 @@ def create_table(
     :func:`check_columns` before loading to refuse mismatched types.
     """
     using = f" USING {provider}" if provider else ""
+    part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(catalog, database, table)} ({columns}){using}{loc}"
+        f"CREATE TABLE IF NOT EXISTS {qualified(catalog, database, table)} ({columns}){using}{part}{loc}"
     )
 
 
@@ -66,11 +68,12 @@ def create_path_table(
     table: str,
     columns: str,
     provider: str = DEFAULT_PROVIDER,
+    partitioned_by: str | None = None,
 ) -> str:
     """Create database and table in a path warehouse if absent; return the table name."""
     create_database(spark, database, location=f"{warehouse.rstrip('/')}/{database}")
     create_table(spark, database, table, columns, location=table_path(warehouse, database, table),
-                 provider=provider)
+                 provider=provider, partitioned_by=partitioned_by)
     return qualified(database, table)
 
 

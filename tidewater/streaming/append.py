@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +63,15 @@ def stream_append(
     spark.catalog.refreshTable(table)
 
 
-def _run_id(spark, checkpoint: str) -> str:
-    """A run id kept next to the checkpoint: stable across restarts of it."""
+def checkpoint_run_id(spark, checkpoint: str) -> str:
+    """A run id kept next to the checkpoint: stable across restarts of it,
+    different for every new checkpoint."""
     marker = f"{checkpoint.rstrip('/')}-run-id"
     try:
         rows = spark.read.text(marker).collect()
         if rows:
             return rows[0][0]
-    except Exception:  # the marker does not exist yet
+    except AnalysisException:  # the marker does not exist yet
         pass
     rid = uuid.uuid4().hex[:12]
     spark.createDataFrame([(rid,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
@@ -83,6 +85,52 @@ def overwrite_load(batch: DataFrame, table: str, load_id: str) -> None:
     ).insertInto(table)
 
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+def at_least_once_writer(table: str) -> BatchWriter:
+    """Per-batch writer that appends by position; a retried batch may leave
+    the partial output of its failed attempt behind."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.insertInto(table)
+
+    return write_batch
+
+
+def replay_safe_writer(table: str, run_id: str) -> BatchWriter:
+    """Per-batch writer that replaces the batch's own ``load_id`` partition,
+    so a retried or replayed batch lands exactly once."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        overwrite_load(batch, table, f"{run_id}-{batch_id}")
+
+    return write_batch
+
+
+def run_batches(
+    df: DataFrame,
+    checkpoint: str,
+    write_batch: BatchWriter,
+    max_restarts: int = 0,
+) -> int:
+    """Run ``write_batch`` on every micro-batch until the present input is consumed.
+
+    A failed micro-batch stops the query; it is restarted on the same
+    checkpoint, which re-runs the failed batch over the same input, up to
+    ``max_restarts`` times. Returns the number of restarts used.
+    """
+    restarts = 0
+    while True:
+        try:
+            run_to_completion(df.writeStream.foreachBatch(write_batch), checkpoint)
+            return restarts
+        except StreamingQueryException:
+            if restarts >= max_restarts:
+                raise
+            restarts += 1
+
+
 def stream_append_replay_safe(
     df: DataFrame,
     table: str,
@@ -94,11 +142,10 @@ def stream_append_replay_safe(
     ``table`` must be partitioned by a final ``load_id STRING`` column.
     """
     spark = df.sparkSession
-    run = _run_id(spark, checkpoint)
+    write = replay_safe_writer(table, checkpoint_run_id(spark, checkpoint))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        overwrite_load(out, table, f"{run}-{batch_id}")
+        write(transform(batch, batch_id) if transform else batch, batch_id)
 
     run_to_completion(df.writeStream.foreachBatch(write_batch), checkpoint)
     spark.catalog.refreshTable(table)
