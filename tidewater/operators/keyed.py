@@ -56,12 +56,14 @@ def running_total(
     name: str = "total",
     segment_by: str | None = None,
     segment_width: int = DEFAULT_SEGMENT_WIDTH,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key in the given order (a count when value is None).
 
     Every input row gets the key's total up to and including itself. Ties in
     the order are broken arbitrarily, each row still adding once (a ROWS frame,
-    not RANGE).
+    not RANGE). ``start`` optionally gives totals carried in from earlier
+    input, as rows (key, ``_start``); keys absent from it start at 0.
 
     Skew: a plain window sends all rows of a key to one task. Here rows are
     cut into segments of ``segment_width`` consecutive values of
@@ -86,6 +88,15 @@ def running_total(
             F.lit(0),
         ),
     ).drop("_seg_sum")
+    if start is not None:
+        # Only the small per-(key, segment) table meets the carried totals.
+        offsets = (
+            offsets.alias("o")
+            .join(start.alias("s"), F.col(f"o.{key}").eqNullSafe(F.col(f"s.{key}")), "left")
+            .select("o.*", F.coalesce(F.col("s._start"), F.lit(0)).alias("_s"))
+            .withColumn("_offset", F.col("_offset") + F.col("_s"))
+            .drop("_s")
+        )
     joined = _null_safe_join(base, offsets, [key, "_seg"])
     within = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return joined.withColumn(name, F.col("_offset") + F.sum("_w").over(within)).drop("_w", "_seg", "_offset")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import re
 import sys
 
 import pandas as pd
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A word is a run of ASCII letters, digits and underscore.
+_WORD = re.compile(r"[A-Za-z0-9_]+")
+
 
 def map_record(df: DataFrame, first: str, second: str) -> DataFrame:
     """Map a positional pair to the named record (id, data), one row per row."""
@@ -80,14 +84,38 @@ def flat_map_lines(
     spark: SparkSession,
     df: DataFrame,
     udtf_class: type,
+    return_type: str,
     view: str,
     args: str,
 ) -> DataFrame:
     """Apply a user table function (zero or more rows per input row) with a
-    lateral join: ``SELECT t.* , f.* FROM view t, LATERAL fn(args) f``."""
+    lateral join: ``SELECT f.* FROM view t, LATERAL fn(args) f``.
+
+    Rows reach the function in Arrow batches; the view and function names
+    are registered in the session under ``view``.
+    """
     from pyspark.sql.functions import udtf
 
     fn_name = f"{view}_fn"
-    spark.udtf.register(fn_name, udtf(udtf_class))
+    spark.udtf.register(fn_name, udtf(udtf_class, returnType=return_type, useArrow=True))
     df.createOrReplaceTempView(view)
     return spark.sql(f"SELECT f.* FROM `{view}` t, LATERAL {fn_name}({args}) f")
+
+
+class LineTokens:
+    """A user table function: the lower-cased word tokens of one line with
+    their 0-based positions; a null line gives none.
+
+    Python's ``str.lower`` applies the full Unicode mapping (U+0130 becomes
+    i + U+0307, the Kelvin sign k), and words are runs of ASCII letters,
+    digits and underscore, as in the column-expression tokenizer.
+    """
+
+    def eval(self, line_id: int, value: str | None):
+        if value is None:
+            return
+        for pos, word in enumerate(_WORD.findall(value.lower())):
+            yield line_id, pos, word
+
+
+LINE_TOKENS_SCHEMA = "line_id bigint, pos int, word string"

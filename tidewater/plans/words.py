@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import records as R
 from tidewater.operators import sketches
 from tidewater.operators import text as T
 from tidewater.operators.keyed import running_total
 from tidewater.plans.inputs import table_file
 from tidewater.sources.tables import read_record_feed, read_text_lines
+from tidewater.workspace import unique_name
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,13 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     return T.tokenize(lines(spark, folder))
 
 
+def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
+    """A user table function applied to every line through a lateral join;
+    the function given is the tokenizer, so the result equals ``tokenize``."""
+    return R.flat_map_lines(spark, lines(spark, folder), R.LineTokens, R.LINE_TOKENS_SCHEMA,
+                            unique_name("lines"), "t.line_id, t.value")
+
+
 def text_lower(spark: SparkSession, folder: str) -> DataFrame:
     return T.lower_lines(lines(spark, folder))
 

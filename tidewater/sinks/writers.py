@@ -20,6 +20,23 @@ def append(df: DataFrame, table: str, check: bool = True) -> None:
     df.sparkSession.catalog.refreshTable(table)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of a partitioned table that ``df`` writes to.
+
+    Positional, like :func:`append`. The dynamic overwrite mode is a session
+    setting (a writer option is ignored by ``insertInto``), so it is set for
+    this write and restored after.
+    """
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = conf.get(key)
+    conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(key, previous)
+
+
 def write_lines(df: DataFrame, folder: str, column: str = "value") -> None:
     """Write one string column as UTF-8 text files, one line per row."""
     df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(folder)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.sinks.tables import check_columns
+from tidewater.sinks.writers import overwrite_partitions
 
 
 def run_to_completion(writer, checkpoint: str, name: str | None = None):
@@ -80,9 +81,7 @@ def checkpoint_run_id(spark, checkpoint: str) -> str:
 
 def overwrite_load(batch: DataFrame, table: str, load_id: str) -> None:
     """Write one batch as the partition ``load_id`` of a table, replacing earlier output."""
-    batch.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).insertInto(table)
+    overwrite_partitions(batch.withColumn("load_id", F.lit(load_id)), table)
 
 
 BatchWriter = Callable[[DataFrame, int], None]
