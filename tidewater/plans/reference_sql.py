@@ -138,3 +138,31 @@ SELECT table_ref, version, n_cols,
        coalesce(n_cols = 2 AND n1 = 'id' AND n2 = 'data', false) AS names_match
 FROM g
 """
+
+# Loading jobs leave the records unchanged, each feed row once.
+SINK_CREATE_IF_ABSENT_SQL = RECORDS_SQL
+SINK_PATH_WAREHOUSE_SQL = RECORDS_SQL
+SINK_NAMED_CATALOG_SQL = RECORDS_SQL
+SINK_STREAM_APPEND_SQL = RECORDS_SQL
+INGEST_MAPPED_SQL = RECORDS_SQL
+INGEST_MAPPED_BATCH_SQL = RECORDS_SQL
+INGEST_POSITIONAL_SQL = RECORDS_SQL
+REOPEN_WAREHOUSE_TABLE_SQL = RECORDS_SQL
+STREAM_RESTART_SAME_CHECKPOINT_SQL = RECORDS_SQL
+STREAM_NEW_CHECKPOINT_RELOAD_SQL = SINK_APPEND_TWICE_SQL
+SOURCE_RECORDS_STREAM_SQL = SOURCE_RECORDS_SQL
+INGEST_FULL_FEED_SQL = SOURCE_RECORDS_SQL
+
+INGEST_LINES_SQL = "SELECT value FROM text_lines"
+
+STREAM_RECORDS_PER_ID_SQL = RECORDS_PER_ID_SQL
+
+STREAM_WORD_COUNT_COMPLETE_SQL = WORD_COUNT_SQL
+WORD_COUNT_TABLE_SQL = WORD_COUNT_SQL
+
+UDTF_FLAT_MAP_SQL = TOKENIZE_SQL
+
+TEXT_LOWER_SQL = "SELECT line_id, lower(replace(value, chr(304), 'i' || chr(775))) AS value FROM text_lines"
+
+# Every catalog of the options table, plus the session's built-in catalog.
+LIST_CATALOGS_SQL = "SELECT DISTINCT catalog_name AS catalog FROM catalog_options UNION SELECT 'spark_catalog'"
