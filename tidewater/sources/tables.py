@@ -20,6 +20,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file is split at row-group boundaries, so a large table stored
+    as one row group is scanned by a single task, and everything fused into
+    that stage (tokenizing, for one) runs on one core. Only then is the scan
+    repartitioned round-robin over the default parallelism; a table with
+    enough splits is left as it is, so large inputs pay no extra shuffle.
+    When several branches of a plan read the same spread scan, Spark reuses
+    the one exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table_stream(
     spark: SparkSession,
     path: str,
@@ -55,7 +72,7 @@ def read_record_feed_stream(
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The table of landed text lines."""
-    return read_table(spark, path, schemas.TEXT_LINES)
+    return spread(read_table(spark, path, schemas.TEXT_LINES))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
