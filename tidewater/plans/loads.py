@@ -19,7 +19,7 @@ from tidewater.operators import text as T
 from tidewater.plans.inputs import table_file
 from tidewater.plans.records import records as feed_records
 from tidewater.sinks import tables as TB
-from tidewater.sinks.writers import append, print_counts
+from tidewater.sinks.writers import append, overwrite_partition, print_counts
 from tidewater.sources.tables import read_record_feed, read_record_feed_stream, read_table_stream
 from tidewater.streaming.append import (
     BatchWriter,
@@ -238,8 +238,12 @@ def word_count_print_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_record_table(spark: SparkSession, label: str, columns: str = "id BIGINT, data STRING") -> str:
-    """An empty destination table in a fresh path warehouse; returns its name."""
-    return _new_path_table(spark, label, columns)[0]
+    """An empty destination table in a fresh path warehouse; returns its name.
+
+    A final ``load_id`` column, when given, is the table's partition column.
+    """
+    partitioned_by = "load_id" if columns.rstrip().lower().endswith("load_id string") else None
+    return _new_path_table(spark, label, columns, partitioned_by=partitioned_by)[0]
 
 
 def append_arrivals(spark: SparkSession, landing_dir: str, arrivals: Iterable[Callable[[], None]]) -> DataFrame:
@@ -325,4 +329,50 @@ def load_batches(
     return restarts
 
 
+def concurrent_load_isolation(spark: SparkSession, folder: str, writers: int = 2) -> DataFrame:
+    """Several writers append the records to one table while a reader queries it.
+
+    Each writer's load is its own ``load_id`` partition, written statically
+    and made visible only when committed and listed in the catalog. The
+    reader counts rows per load, over and over, until every writer is done,
+    then once more. Returns one row per observation and load: the reader's
+    pass, the load, the rows it saw and whether that was the whole load.
+    A load is never seen in part; a writer's error reaches the caller.
+    """
+    import threading
+
+    records = feed_records(spark, folder)
+    expected = records.count()
+    name = new_record_table(spark, "concurrent", "id BIGINT, data STRING, load_id STRING")
+    errors: list[BaseException] = []
+
+    def load(k: int) -> None:
+        try:
+            overwrite_partition(records, name, {"load_id": f"load-{k}"})
+        except BaseException as e:  # handed to the caller below
+            errors.append(e)
+
+    threads = [threading.Thread(target=load, args=(k,)) for k in range(writers)]
+    for t in threads:
+        t.start()
+    seen = []
+    passes = 0
+    while True:
+        done = not any(t.is_alive() for t in threads)
+        spark.catalog.refreshTable(name)
+        counts = spark.table(name).groupBy("load_id").count().collect()
+        seen += [(passes, r["load_id"], r["count"]) for r in counts]
+        passes += 1
+        if done:
+            break
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return spark.createDataFrame(
+        [(p, lid, n, n == expected) for p, lid, n in seen],
+        "pass INT, load_id STRING, n_rows BIGINT, whole BOOLEAN",
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["T"]

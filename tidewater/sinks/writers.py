@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+import uuid
+
 from tidewater.functions.text import print_line
-from tidewater.sinks.tables import check_columns
+from tidewater.sinks.tables import check_columns, quote
 
 
 def append(df: DataFrame, table: str, check: bool = True) -> None:
@@ -37,6 +39,30 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         conf.set(key, previous)
 
 
+def _literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(v))
+
+
+def overwrite_partition(df: DataFrame, table: str, spec: dict) -> None:
+    """Replace one partition, named by ``spec``, with the rows of ``df``.
+
+    ``df`` holds the table's other columns in order. The partition is given
+    statically, so no session setting is touched and concurrent writers of
+    other partitions are unaffected. A new partition becomes visible to
+    readers only once its files are committed and the catalog lists it.
+    """
+    spark = df.sparkSession
+    view = f"load_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    where = ", ".join(f"{quote(k)} = {_literal(v)}" for k, v in spec.items())
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT * FROM `{view}`")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def write_lines(df: DataFrame, folder: str, column: str = "value") -> None:
     """Write one string column as UTF-8 text files, one line per row."""
     df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(folder)

@@ -24,10 +24,9 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewater.sinks.tables import check_columns
-from tidewater.sinks.writers import overwrite_partitions
+from tidewater.sinks.writers import overwrite_partition
 
 
 def run_to_completion(writer, checkpoint: str, name: str | None = None):
@@ -81,7 +80,7 @@ def checkpoint_run_id(spark, checkpoint: str) -> str:
 
 def overwrite_load(batch: DataFrame, table: str, load_id: str) -> None:
     """Write one batch as the partition ``load_id`` of a table, replacing earlier output."""
-    overwrite_partitions(batch.withColumn("load_id", F.lit(load_id)), table)
+    overwrite_partition(batch, table, {"load_id": load_id})
 
 
 BatchWriter = Callable[[DataFrame, int], None]
