@@ -137,25 +137,32 @@ def ingest_mapped_batch(spark: SparkSession, folder: str, catalog: str = SESSION
 
 
 def ingest_mapped(spark: SparkSession, folder: str, catalog: str = SESSION_CATALOG) -> DataFrame:
-    """The feed as a stream, mapped to records, appended through a view with a checkpoint."""
-    df = R.map_record(_record_stream(spark, folder), "id", "data")
-    return spark.table(_load_into_catalog(spark, folder, df, catalog, stream=True))
+    """The feed as a stream, mapped to records, appended through a view with a checkpoint
+    into a new database of the catalog; a restart on the checkpoint adds nothing."""
+    from tidewater.plans.jobs import ingest_mapped_job
+
+    db = unique_name("db")
+    checkpoint = new_run_dir(spark, "checkpoint")
+    location = new_run_dir(spark, "catalog_load") + f"/{db}"
+    for _ in range(2):
+        name = ingest_mapped_job(spark, table_file(folder, "record_feed"), catalog, db, "table1", checkpoint,
+                                 database_location=location)
+    return spark.table(name)
 
 
 def ingest_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Two unnamed fields named by position, streamed into a path-warehouse table,
     then read by a new session that locates the table from its directory."""
-    name, warehouse, db, table = _new_path_table(spark, "positional")
-    pairs = _record_stream(spark, folder).select(F.col("id").alias("_1"), F.col("data").alias("_2"))
-    stream_append(R.project_by_position(pairs, ["id", "data"]), name, new_run_dir(spark, "checkpoint"))
+    from tidewater.plans.jobs import ingest_positional_job
+
+    warehouse = new_run_dir(spark, "positional") + "/warehouse"
+    path = ingest_positional_job(spark, table_file(folder, "record_feed"), warehouse, unique_name("db"), "table1",
+                                 new_run_dir(spark, "checkpoint"))
     other = spark.newSession()
     other_db = unique_name("reopened")
     TB.create_database(other, other_db)
-    other.sql(
-        f"CREATE TABLE {TB.qualified(other_db, table)} USING parquet "
-        f"LOCATION '{TB.table_path(warehouse, db, table)}'"
-    )
-    return other.table(TB.qualified(other_db, table))
+    other.sql(f"CREATE TABLE {TB.qualified(other_db, 'table1')} USING parquet LOCATION '{path}'")
+    return other.table(TB.qualified(other_db, "table1"))
 
 
 def sink_stream_append(spark: SparkSession, folder: str) -> DataFrame:
