@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard error for distinct counts; 5% is five standard errors.
@@ -56,24 +56,58 @@ def count_min_estimates(items: DataFrame, key: str, name: str = "est", eps: floa
     )
 
 
-def heavy_hitters(items: DataFrame, key: str, name: str = "est", share: float = 0.01,
-                  eps: float = DEFAULT_EPS, delta: float = DEFAULT_DELTA) -> DataFrame:
-    """Items whose estimated count exceeds ``share`` of all occurrences.
+def collected_sketch(items: DataFrame, key: str, eps: float = DEFAULT_EPS,
+                     delta: float = DEFAULT_DELTA) -> tuple[DataFrame, int]:
+    """The sketch materialized once, and the number of occurrences N.
 
-    Every item above the share is reported (estimates never under-count); an
-    item below ``share - eps`` of the total is not, with probability 1 - delta.
+    The sketch has at most ``depth * width`` cells whatever the input size
+    (about 13,600 at the default bounds), so it is collected and rebuilt as
+    a small local table that every later join can broadcast.
     """
+    spark = items.sparkSession
+    cells = count_min_sketch(items, key, eps, delta).collect()
+    n = sum(c["c"] for c in cells if c["r"] == 0)
+    return spark.createDataFrame([(c["r"], c["b"], c["c"]) for c in cells], "r int, b bigint, c bigint"), n
+
+
+def probe(items: DataFrame, key: str, sketch: DataFrame, name: str = "est", eps: float = DEFAULT_EPS,
+          delta: float = DEFAULT_DELTA) -> DataFrame:
+    """Attach every row's sketch estimate for its item, by one broadcast join
+    per sketch row: no shuffle of the items."""
     depth, width = sketch_shape(eps, delta)
-    # Each sketch row sums to the number of occurrences N, so a window over
-    # the (small) sketch attaches N to every cell without a separate job.
-    sketch = count_min_sketch(items, key, eps, delta).withColumn(
-        "_n", F.sum("c").over(Window.partitionBy("r"))
-    )
-    distinct = items.select(key).distinct()
-    est = (
-        _cells(distinct, key, depth, width)
-        .join(F.broadcast(sketch), ["r", "b"])
-        .groupBy(key)
-        .agg(F.min("c").cast("bigint").alias(name), F.max("_n").alias("_n"))
+    out = items
+    for r in range(depth):
+        row = sketch.where(F.col("r") == r).select(F.col("b").alias(f"_b{r}"), F.col("c").alias(f"_c{r}"))
+        out = out.withColumn(f"_b{r}", F.pmod(F.xxhash64(F.col(key), F.lit(r)), F.lit(width))).join(
+            F.broadcast(row), f"_b{r}", "left"
+        )
+    est = F.least(*[F.coalesce(F.col(f"_c{r}"), F.lit(0)) for r in range(depth)])
+    return out.withColumn(name, est).drop(*[f"_b{r}" for r in range(depth)], *[f"_c{r}" for r in range(depth)])
+
+
+# Sketch rows used to pick heavy-hitter candidates. Estimates never
+# under-count at any depth, so depth only sets how many light items come
+# along as candidates (to be counted exactly and dropped): two rows keep that
+# to a small fraction while halving the work of building and probing.
+CANDIDATE_DELTA = 0.15
+
+
+def heavy_hitters(items: DataFrame, key: str, name: str = "est", share: float = 0.01,
+                  eps: float = DEFAULT_EPS, delta: float = CANDIDATE_DELTA) -> DataFrame:
+    """Items whose count exceeds ``share`` of all occurrences, with their counts.
+
+    Pass one builds the sketch and N. Pass two keeps only occurrences whose
+    item the sketch estimates above ``share * N``; estimates never
+    under-count, so every heavy item survives, and since all occurrences of
+    a surviving item survive, counting them gives its exact count. Only
+    candidates reach the (partially aggregated) shuffle, never the full
+    vocabulary.
+    """
+    sketch, n = collected_sketch(items, key, eps, delta)
+    threshold = F.lit(share * n)
+    candidates = probe(items.select(key), key, sketch, "_est", eps, delta).where(F.col("_est") > threshold)
+    return (
+        candidates.groupBy(key)
+        .agg(F.count(F.lit(1)).cast("bigint").alias(name))
+        .where(F.col(name) > threshold)
     )
-    return est.where(F.col(name) > F.col("_n") * F.lit(share)).select(key, name)
