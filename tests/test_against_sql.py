@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same_rows, duck
 
-from tidewater.plans import reference_sql as Q
+from tidewater.plans import statements as Q
 from tidewater.plans import records, words
 
 CASES = [

@@ -5,7 +5,7 @@ import pytest
 from helpers import assert_same_rows, duck
 
 from tidewater.plans import catalogs, loads, streams, words
-from tidewater.plans import reference_sql as Q
+from tidewater.plans import statements as Q
 
 CASES = [
     ("sink_create_if_absent", loads.sink_create_if_absent, Q.SINK_CREATE_IF_ABSENT_SQL),

@@ -6,7 +6,7 @@ from helpers import duck
 
 from tidewater.operators import sketches
 from tidewater.plans import records, words
-from tidewater.plans import reference_sql as Q
+from tidewater.plans import statements as Q
 
 
 @pytest.fixture(scope="module")
