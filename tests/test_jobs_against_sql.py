@@ -47,3 +47,11 @@ def test_named_catalog_restores_current(spark, sf001):
     before = (spark.catalog.currentCatalog(), spark.catalog.currentDatabase())
     loads.sink_named_catalog(spark, sf001).count()
     assert (spark.catalog.currentCatalog(), spark.catalog.currentDatabase()) == before
+
+
+def test_refused_declarations_hold_no_rows(spark, sf001):
+    checks = {(r[0], r[1]): r[3] for r in duck(sf001, Q.SCHEMA_CHECK_SQL)}
+    n = duck(sf001, "SELECT count(*) FROM record_feed")[0][0]
+    for r in catalogs.load_declared(spark, sf001).collect():
+        assert r.loaded == checks[(r.table_ref, r.version)]
+        assert r.n_rows == (n if r.loaded else 0)
