@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import lower_text, non_empty, split_text, token_length, tokens
+from tidewater.functions.text import lower_text, split_text, token_length, tokens
 
 
 def lower_lines(df: DataFrame, text: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -76,7 +76,6 @@ __all__ = [
     "count_words",
     "line_token_counts",
     "lower_lines",
-    "non_empty",
     "non_empty_pieces",
     "pieces_non_empty",
     "split_lines",

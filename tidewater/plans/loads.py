@@ -11,11 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import records as R
-from tidewater.operators import text as T
 from tidewater.plans.inputs import table_file
 from tidewater.plans.records import records as feed_records
 from tidewater.sinks import tables as TB
@@ -381,5 +379,3 @@ def concurrent_load_isolation(spark: SparkSession, folder: str, writers: int = 2
         "pass INT, load_id STRING, n_rows BIGINT, whole BOOLEAN",
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["T"]
