@@ -162,7 +162,5 @@ WORD_COUNT_TABLE_SQL = WORD_COUNT_SQL
 
 UDTF_FLAT_MAP_SQL = TOKENIZE_SQL
 
-TEXT_LOWER_SQL = "SELECT line_id, lower(replace(value, chr(304), 'i' || chr(775))) AS value FROM text_lines"
-
 # Every catalog of the options table, plus the session's built-in catalog.
 LIST_CATALOGS_SQL = "SELECT DISTINCT catalog_name AS catalog FROM catalog_options UNION SELECT 'spark_catalog'"
