@@ -55,3 +55,10 @@ def test_refused_declarations_hold_no_rows(spark, sf001):
     for r in catalogs.load_declared(spark, sf001).collect():
         assert r.loaded == checks[(r.table_ref, r.version)]
         assert r.n_rows == (n if r.loaded else 0)
+
+
+def test_concurrent_loads_are_seen_whole(spark, sf001):
+    obs = loads.concurrent_load_isolation(spark, sf001, writers=3).collect()
+    assert obs and all(r.whole for r in obs)
+    last = max(r["pass"] for r in obs)
+    assert sorted(r.load_id for r in obs if r["pass"] == last) == ["load-0", "load-1", "load-2"]

@@ -48,19 +48,28 @@ def _literal(v) -> str:
 def overwrite_partition(df: DataFrame, table: str, spec: dict) -> None:
     """Replace one partition, named by ``spec``, with the rows of ``df``.
 
-    ``df`` holds the table's other columns in order. The partition is given
-    statically, so no session setting is touched and concurrent writers of
-    other partitions are unaffected. A new partition becomes visible to
-    readers only once its files are committed and the catalog lists it.
+    ``df`` holds the table's other columns in order. The write runs as a
+    dynamic partition overwrite in a session of its own: its files are staged
+    in a folder unique to the job, so writers of other partitions of the same
+    table can run at the same time, and no setting of the caller's session is
+    touched. A new partition becomes visible to readers only once its files
+    are committed and the catalog lists it.
     """
     spark = df.sparkSession
     view = f"load_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
-    where = ", ".join(f"{quote(k)} = {_literal(v)}" for k, v in spec.items())
+    df.createGlobalTempView(view)
+    writer = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.catalog."):
+            writer.conf.set(key, value)
+    writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    values = ", ".join(f"{_literal(v)} AS {quote(k)}" for k, v in spec.items())
+    names = ", ".join(quote(k) for k in spec)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT * FROM `{view}`")
+        writer.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({names}) SELECT *, {values} FROM global_temp.`{view}`")
     finally:
-        spark.catalog.dropTempView(view)
+        spark.catalog.dropGlobalTempView(view)
+    spark.catalog.refreshTable(table)
 
 
 def write_lines(df: DataFrame, folder: str, column: str = "value") -> None:
