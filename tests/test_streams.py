@@ -52,7 +52,7 @@ def test_per_record_counts_any_batching(spark):
     chunks = [FEED_ROWS[:20], FEED_ROWS[20:21], FEED_ROWS[21:50], FEED_ROWS[50:]]
     for k, chunk in enumerate(chunks):
         _land_feed(spark, landing, chunk, k)
-    table = streams._table(spark, "updates", "seq BIGINT, id BIGINT, cnt BIGINT, batch BIGINT", "batch")
+    table = streams.new_table(spark, "updates", "seq BIGINT, id BIGINT, cnt BIGINT, batch BIGINT", "batch")
     checkpoint = new_run_dir(spark, "checkpoint")
     for _ in range(2):  # the second start finds nothing new
         feed = read_table_stream(spark, landing, schemas.RECORD_FEED, max_files_per_trigger=1)
@@ -64,7 +64,7 @@ def test_per_record_counts_any_batching(spark):
 
 def test_per_record_counts_resume_with_new_input(spark):
     landing = new_run_dir(spark, "feed")
-    table = streams._table(spark, "updates", "seq BIGINT, id BIGINT, cnt BIGINT, batch BIGINT", "batch")
+    table = streams.new_table(spark, "updates", "seq BIGINT, id BIGINT, cnt BIGINT, batch BIGINT", "batch")
     checkpoint = new_run_dir(spark, "checkpoint")
     for k, chunk in enumerate([FEED_ROWS[:30], FEED_ROWS[30:]]):
         _land_feed(spark, landing, chunk, k)
