@@ -11,14 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one key are cut into segments of this many consecutive order values
-# (for example 4096 sequence numbers), so a running total over a hot key is
-# spread over many tasks instead of one. Correctness does not depend on it.
+# Rows of one key are cut into segments of at least this many consecutive
+# order values (for example 4096 sequence numbers), so a running total over a
+# hot key is spread over many tasks instead of one. Correctness does not
+# depend on it.
 DEFAULT_SEGMENT_WIDTH = 4096
 
-# Segments of one key are grouped this many at a time when their starting
-# offsets are summed.
-SEGMENT_GROUP = 1024
+# Segments are widened so that no key has more than this many; the window
+# that gives segments their starting offsets then sees at most this many
+# rows of one key.
+MAX_SEGMENTS = 65536
+
+
+def segment_width_for(df: DataFrame, column: str) -> int:
+    """A segment width for ``column`` that keeps every key under MAX_SEGMENTS.
+
+    One small aggregate (the column's range) decides it; the range, not the
+    row count, bounds the number of segments.
+    """
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return DEFAULT_SEGMENT_WIDTH
+    return max(DEFAULT_SEGMENT_WIDTH, -(-(int(hi) - int(lo) + 1) // MAX_SEGMENTS))
 
 
 def key_by(df: DataFrame, key: Column, name: str = "k") -> DataFrame:
@@ -59,7 +73,7 @@ def running_total(
     value: Column | None = None,
     name: str = "total",
     segment_by: str | None = None,
-    segment_width: int = DEFAULT_SEGMENT_WIDTH,
+    segment_width: int | None = None,
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key in the given order (a count when value is None).
@@ -71,42 +85,32 @@ def running_total(
 
     Skew: a plain window sends all rows of a key to one task. Here rows are
     cut into segments of ``segment_width`` consecutive values of
-    ``segment_by`` (default: the first order column). Per (key, segment) the
-    rows are summed with a partial aggregate; windows over those sums, first
-    per group of ``SEGMENT_GROUP`` segments and then per segment within its
-    group, give each segment its starting offset; and the per-row window runs
-    within (key, segment) only. A key with a third of all rows is thus
-    spread over many tasks at every step; no row is dropped or sampled.
+    ``segment_by`` (default: the first order column, an integer). Per
+    (key, segment) the rows are summed with a partial aggregate, a window
+    over those sums gives each segment its starting offset, and the per-row
+    window runs within (key, segment) only. The width defaults to one that
+    leaves every key at most ``MAX_SEGMENTS`` segments, so neither window
+    holds more than a bounded share of a hot key: a key with a third of all
+    rows is spread over many tasks at every step. No row is dropped or
+    sampled.
     """
     seg_col = segment_by or order[0]
+    if segment_width is None:
+        segment_width = segment_width_for(df, seg_col)
     weight = F.lit(1).cast("bigint") if value is None else F.coalesce(value.cast("bigint"), F.lit(0))
     base = df.withColumn("_w", weight).withColumn(
         "_seg", F.floor(F.col(seg_col) / F.lit(segment_width)).cast("bigint")
     )
-    per_segment = base.groupBy(key, "_seg").agg(F.sum("_w").alias("_seg_sum")).withColumn(
-        "_grp", F.floor(F.col("_seg") / F.lit(SEGMENT_GROUP)).cast("bigint")
-    )
-    before = Window.unboundedPreceding
-    # Offsets in two levels, so no window sees more than one row per group
-    # of a key (or per segment of a group), however many segments it has.
-    group_offsets = (
-        per_segment.groupBy(key, "_grp")
-        .agg(F.sum("_seg_sum").alias("_grp_sum"))
-        .withColumn(
-            "_grp_off",
-            F.coalesce(F.sum("_grp_sum").over(Window.partitionBy(key).orderBy("_grp").rowsBetween(before, -1)),
-                       F.lit(0)),
-        )
-        .drop("_grp_sum")
-    )
-    in_group = per_segment.withColumn(
-        "_in",
-        F.coalesce(F.sum("_seg_sum").over(Window.partitionBy(key, "_grp").orderBy("_seg").rowsBetween(before, -1)),
-                   F.lit(0)),
-    )
-    offsets = _null_safe_join(in_group, group_offsets, [key, "_grp"]).select(
-        key, "_seg", (F.col("_grp_off") + F.col("_in")).alias("_offset")
-    )
+    per_segment = base.groupBy(key, "_seg").agg(F.sum("_w").alias("_seg_sum"))
+    offsets = per_segment.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_seg_sum").over(
+                Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_seg_sum")
     if start is not None:
         # Only the small per-(key, segment) table meets the carried totals.
         offsets = (

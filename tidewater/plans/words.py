@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import records as R
 from tidewater.operators import sketches
 from tidewater.operators import text as T
-from tidewater.operators.keyed import running_total
+from tidewater.operators.keyed import running_total, segment_width_for
 from tidewater.plans.inputs import table_file
 from tidewater.sources.tables import read_record_feed, read_text_lines
 from tidewater.workspace import unique_name
@@ -80,8 +80,12 @@ def word_count_per_record(spark: SparkSession, folder: str) -> DataFrame:
     The running count is spread over (word, line range) segments, so a word
     with a large share of all tokens is not counted in a single task.
     """
-    toks = T.tokenize(lines(spark, folder))
-    return running_total(toks, key="word", order=["line_id", "pos"], name="cnt").select(
+    src = lines(spark, folder)
+    # The segment width comes from the line ids of the table itself (a
+    # one-column scan), not from the exploded tokens.
+    width = segment_width_for(src, "line_id")
+    toks = T.tokenize(src)
+    return running_total(toks, key="word", order=["line_id", "pos"], name="cnt", segment_width=width).select(
         "line_id", "pos", "word", "cnt"
     )
 
