@@ -28,6 +28,7 @@ CASES = [
     ("keyed_sum", records.keyed_sum, Q.KEYED_SUM_SQL),
     ("records_per_id", records.records_per_id, Q.RECORDS_PER_ID_SQL),
     ("records_per_data", records.records_per_data, Q.RECORDS_PER_DATA_SQL),
+    ("feed_lateness_by_shard", records.feed_lateness_by_shard, Q.FEED_LATENESS_BY_SHARD_SQL),
 ]
 
 

@@ -90,3 +90,29 @@ def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     return feed(spark, folder).agg(
         F.approx_count_distinct("id", sketches.DISTINCT_RSD).cast("double").alias("est_ids")
     )
+
+
+# A delivery counts as late when it arrives more than this long after it was sent.
+LATE_AFTER_US = 60_000_000
+
+
+def feed_lateness_by_shard(spark: SparkSession, folder: str) -> DataFrame:
+    """How late the feed arrives, per shard: the input for sizing a watermark.
+
+    Per shard: rows, rows that arrived more than a minute after they were
+    sent, rows stamped after their arrival (the producer clock ahead), and
+    the largest delay in microseconds. Timestamps carry no time zone, so the
+    delay is their plain difference. Every delivery counts, copies included.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at"))
+    return (
+        feed(spark, folder)
+        .select("shard", delay.alias("_d"))
+        .groupBy("shard")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(F.col("_d") > LATE_AFTER_US, True)).alias("n_late"),
+            F.count(F.when(F.col("_d") < 0, True)).alias("n_ahead"),
+            F.max("_d").alias("max_delay_us"),
+        )
+    )

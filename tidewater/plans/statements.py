@@ -164,3 +164,11 @@ UDTF_FLAT_MAP_SQL = TOKENIZE_SQL
 
 # Every catalog of the options table, plus the session's built-in catalog.
 LIST_CATALOGS_SQL = "SELECT DISTINCT catalog_name AS catalog FROM catalog_options UNION SELECT 'spark_catalog'"
+
+FEED_LATENESS_BY_SHARD_SQL = """
+SELECT shard, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE date_diff('microsecond', sent_at, received_at) > 60000000)::BIGINT AS n_late,
+       count(*) FILTER (WHERE date_diff('microsecond', sent_at, received_at) < 0)::BIGINT AS n_ahead,
+       max(date_diff('microsecond', sent_at, received_at))::BIGINT AS max_delay_us
+FROM record_feed GROUP BY shard
+"""
