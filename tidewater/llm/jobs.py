@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of Parquet tables.
 
 Each job is a function ``(spark, folder)`` that applies one operator with its
-production parameters to the whole ``documents`` table and returns digest
-columns, so two runs can be compared without their texts.
+production parameters to a whole table and returns digest columns, so two runs
+can be compared without their texts.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.hamming_search import nearest_codes, sign_code
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.private_data import KINDS, find_private_data
 from tidewater.llm.quality import passes, quality_ledger
+from tidewater.llm.repeats import remove_repeated_passages
+from tidewater.llm.secrets import find_secrets, fit_filter, issued_or_assigned, sample_findings
 from tidewater.llm.simhash import near_duplicates
+from tidewater.llm.spans import span_text
+from tidewater.llm.substrings import remove_repeated_strings
 from tidewater.llm.tokens import count_tokens
 from tidewater.llm.words import whole_text
 
@@ -23,6 +29,8 @@ MIX_SHARE = 1.5
 MIX_EPOCHS = 2.0
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 TOKEN_LIMIT = 512
+NEIGHBOURS = 10
+QUERY_STEP = 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +84,43 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(whole_text("text")).cast("bigint").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    found = find_private_data(documents(spark, folder))
+    kinds = F.transform("exact", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_text(F.col("exact")), 256).alias("base_sha256"),
+        span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once."""
+    cleaned = remove_repeated_strings(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    cleaned = remove_repeated_passages(documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document by a filter trained on the table's own findings."""
+    docs = documents(spark, folder)
+    labelled = sample_findings(docs).withColumn("label", issued_or_assigned(F.col("value"), F.col("before")))
+    found = find_secrets(docs, fit_filter(labelled))
+    return found.select(
+        "doc_id", "n_candidates", F.size("secrets").cast("bigint").alias("n_secrets"), span_text(F.col("secrets")).alias("spans")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest sign codes of every twentieth embedding among all embeddings."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where(F.col("id") % QUERY_STEP == 0), NEIGHBOURS)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import SPACE, SPACE_RUN, whole_text
+from tidewater.llm.words import SPACE, SPACE_RUN, let, whole_text
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -41,11 +41,6 @@ def policy_mask(rules: tuple[str, ...]) -> int:
     return reduce(lambda mask, rule: mask | bits[rule], rules, 0)
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and use it several times inside ``body``."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def repeated_window_words(words: Column, width: int = WINDOW_WORDS) -> Column:
     """Words inside a window of ``width`` words that occurs twice or more in the array.
 
@@ -70,10 +65,10 @@ def repeated_window_words(words: Column, width: int = WINDOW_WORDS) -> Column:
 
     def count(h: Column) -> Column:
         pairs = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_let(_let(pairs, repeated), covered))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(let(pairs, repeated), covered))
 
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= width, 0).otherwise(_let(_let(hashes, windows), count)).cast("bigint")
+    return F.when(F.size(words) <= width, 0).otherwise(let(let(hashes, windows), count)).cast("bigint")
 
 
 def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def whole_text(text: str) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words, as a bigint."""
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and use it several times inside ``body``."""
+    return F.element_at(F.transform(F.array(value), body), 1)
