@@ -74,12 +74,13 @@ def repeated_starts(
     anchors = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
     anchors = anchors.where("lo < hi" if earlier_only else "n > 1").select("anchor", "lo")
     shared = blocks.join(anchors, "anchor")
-    contents = shared.groupBy("anchor", "content").agg(
+    # Equal contents have equal anchors. Grouping by content alone leaves the join above free to split a hot anchor.
+    contents = shared.groupBy("content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("_doc", "_text", "first")).alias("copy")
     )
     again = F.col("_doc") > F.col("copy._doc") if earlier_only else F.col("copies") > 1
     open_block = ~again & (F.col("_doc") > F.col("lo") if earlier_only else F.lit(True))
-    shared.join(contents, ["anchor", "content"]).select(
+    shared.join(contents, "content").select(
         *blocks.columns, again.alias("again"), open_block.alias("open"),
         (F.struct("_doc", "_text", "first") == F.col("copy")).alias("sample"),
     ).write.parquet(f"{folder}/shared")
