@@ -68,23 +68,27 @@ def repeated_starts(
 ) -> DataFrame:
     """Ranges ``(_doc, _text, first, last)`` of window starts that are repeated; ``docs`` carries the identity."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
-    _blocks(docs, text, symbols, window, gram).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        # Joins of written tables shuffle both sides by themselves, so a hot key can be split.
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    blocks = written(_blocks(docs, text, symbols, window, gram), "blocks")
 
     anchors = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
-    anchors = anchors.where("lo < hi" if earlier_only else "n > 1").select("anchor", "lo")
+    anchors = written(anchors.where("lo < hi" if earlier_only else "n > 1").select("anchor", "lo"), "anchors")
     shared = blocks.join(anchors, "anchor")
-    # Equal contents have equal anchors. Grouping by content alone leaves the join above free to split a hot anchor.
+    # Equal contents have equal anchors, so the content alone is the key.
     contents = shared.groupBy("content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("_doc", "_text", "first")).alias("copy")
     )
     again = F.col("_doc") > F.col("copy._doc") if earlier_only else F.col("copies") > 1
     open_block = ~again & (F.col("_doc") > F.col("lo") if earlier_only else F.lit(True))
-    shared.join(contents, "content").select(
+    shared = written(shared.join(written(contents, "contents"), "content").select(
         *blocks.columns, again.alias("again"), open_block.alias("open"),
         (F.struct("_doc", "_text", "first") == F.col("copy")).alias("sample"),
-    ).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    ), "shared")
 
     unsure = shared.where("open").select("anchor").distinct()
     compared = shared.where("open OR sample").join(unsure, "anchor", "left_semi").select(
@@ -110,10 +114,8 @@ def repeated_starts(
 
     whole = ["anchor", "_doc", "_text", "first", "last", "at"]
     fields = pa.schema([*((n, pa.int64()) for n in whole), ("open", pa.bool_()), ("symbols", pa.binary())])
-    texts.mapInArrow(fetch, ", ".join(f"{n} bigint" for n in whole) + ", open boolean, symbols binary").write.parquet(
-        f"{folder}/edges"
-    )
-    edges = spark.read.parquet(f"{folder}/edges")
+    schema = ", ".join(f"{n} bigint" for n in whole) + ", open boolean, symbols binary"
+    edges = written(texts.mapInArrow(fetch, schema), "edges")
     shards = max(1, edges.count() // SHARD_BLOCKS)
     kind = symbols("").dtype
 

@@ -66,5 +66,7 @@ def near_duplicates(
         "fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root")
     )
     first = grouped.groupBy(F.col("root").alias("r")).agg(F.min("first_key").alias("component_id"))
+    first.write.parquet(f"{folder}/first")  # the join below can then split a very large group
+    first = spark.read.parquet(f"{folder}/first")
     ids = grouped.join(first, F.col("root") == F.col("r")).select(F.col("fingerprint").alias("f"), "component_id")
     return own.join(ids, F.col("fingerprint") == F.col("f")).select(key, "fingerprint", "component_id")
