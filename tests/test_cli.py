@@ -3,10 +3,12 @@
 import os
 from collections import Counter
 
+from helpers import local_path
+
 from tidewater import schemas
 from tidewater.__main__ import main
 from tidewater.sources.tables import read_lines
-from tidewater.workspace import local_path, new_run_dir
+from tidewater.workspace import new_run_dir
 
 # Made-up lines.
 LINES = ["To be or not to be", "", "the end, THE END"]

@@ -77,8 +77,7 @@ def test_tokenizer_edges(spark):
 
 def test_user_table_function_matches_expressions(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(EDGE)], "line_id bigint, value string")
-    udtf_rows = R.flat_map_lines(spark, df, R.LineTokens, R.LINE_TOKENS_SCHEMA, unique_name("edge"),
-                                 "t.line_id, t.value")
+    udtf_rows = R.flat_map_lines(df, R.LineTokens, R.LINE_TOKENS_SCHEMA)
     assert sorted(udtf_rows.collect()) == sorted(T.tokenize(df).collect())
 
 

@@ -51,14 +51,11 @@ def test_named_catalog_restores_current(spark, sf001):
 
 def test_refused_declarations_hold_no_rows(spark, sf001):
     checks = {(r[0], r[1]): r[3] for r in duck(sf001, Q.SCHEMA_CHECK_SQL)}
-    n = duck(sf001, "SELECT count(*) FROM record_feed")[0][0]
-    for r in catalogs.load_declared(spark, sf001).collect():
-        assert r.loaded == checks[(r.table_ref, r.version)]
-        assert r.n_rows == (n if r.loaded else 0)
+    refused = catalogs.refused_loads(spark, sf001).collect()
+    assert {(r.table_ref, r.version) for r in refused} == {d for d, fits in checks.items() if not fits}
+    assert all(r.refused and r.n_rows == 0 for r in refused)
 
 
 def test_concurrent_loads_are_seen_whole(spark, sf001):
     obs = loads.concurrent_load_isolation(spark, sf001, writers=3).collect()
-    assert obs and all(r.whole for r in obs)
-    last = max(r["pass"] for r in obs)
-    assert sorted(r.load_id for r in obs if r["pass"] == last) == ["load-0", "load-1", "load-2"]
+    assert [(r.load_id, r.whole) for r in obs] == [("load-0", True), ("load-1", True), ("load-2", True)]

@@ -6,10 +6,12 @@ import os
 import subprocess
 import sys
 
+from helpers import local_path
+
 from tidewater import schemas
 from tidewater.sinks import tables as TB
 from tidewater.sinks.writers import append
-from tidewater.workspace import local_path, new_run_dir, unique_name
+from tidewater.workspace import new_run_dir, unique_name
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

@@ -22,7 +22,7 @@ def test_count_min_never_under_counts(spark, sf001, exact):
     over = [est[w] - exact[w] for w in exact]
     assert min(over) >= 0
     # The bound eps * N holds for each word with probability 1 - delta.
-    assert sum(o > eps * total for o in over) <= 0.05 * len(over)
+    assert sum(o > eps * total for o in over) <= sketches.DEFAULT_DELTA * len(over)
 
 
 def test_heavy_hitters_cover_every_word_above_the_share(spark, sf001, exact):
@@ -30,7 +30,7 @@ def test_heavy_hitters_cover_every_word_above_the_share(spark, sf001, exact):
     got = {r.word: r.est for r in words.approx_top_words(spark, sf001).collect()}
     heavy = {w for w, c in exact.items() if c > 0.01 * total}
     assert heavy <= got.keys()
-    assert all(got[w] >= exact[w] for w in got)
+    assert all(exact[w] <= got[w] <= exact[w] + sketches.DEFAULT_EPS * total for w in got)
     assert all(exact[w] > (0.01 - sketches.DEFAULT_EPS) * total for w in got)
 
 
@@ -65,6 +65,47 @@ def test_feed_scan_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<id:bigint,data:string>" in scan
 
 
+def test_lower_casing_and_well_split_tables_are_not_shuffled(spark, sf001):
+    from tidewater.sources.tables import spread
+
+    assert "Exchange" not in _plan(words.text_lower(spark, sf001))
+    assert "Exchange" not in _plan(spread(spark.range(0, 100, numPartitions=3)))
+    assert "Exchange" in _plan(spread(spark.range(0, 100, numPartitions=1)))
+
+
+def test_running_total_shuffles_its_rows_once(spark):
+    from tidewater.operators.keyed import running_total
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(0, 1000).selectExpr("id AS seq", "id % 7 AS k", "concat(id, 'x') AS payload")
+        plan = _plan(running_total(df, key="k", order=["seq"], name="cnt")).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan if "Exchange hashpartitioning" in line]
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) >= 3 and sum("payload" in line for line in below) == 1
+
+
+def test_running_total_with_stray_and_missing_order_values(spark):
+    # Made-up rows: a hot key, one sequence number far from all others, and rows without one.
+    from tidewater.operators.keyed import running_total
+
+    df = spark.range(0, 50000).selectExpr("id AS seq", "1 AS k").unionByName(
+        spark.createDataFrame([(10**15, 1), (None, 1), (None, None), (5, None)], "seq bigint, k int")
+    )
+    rows = running_total(df, key="k", order=["seq"], name="cnt")
+    got = {(r.k, r.seq): r.cnt for r in rows.where("seq IS NULL OR seq IN (0, 5, 49999, 1000000000000000)").collect()}
+    assert got == {(1, None): 1, (1, 0): 2, (1, 5): 7, (1, 49999): 50001, (1, 10**15): 50002, (None, None): 1, (None, 5): 2}
+    assert rows.count() == 50004
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = rows.rdd.mapPartitions(lambda it: [sum(1 for _ in it)]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(per_task) < 30000
+
+
 def test_running_count_spreads_a_hot_key(spark):
     # Made-up rows: one key holds most of them.
     df = spark.range(0, 20000).selectExpr("id AS seq", "CASE WHEN id % 10 < 8 THEN 1 ELSE id END AS k")

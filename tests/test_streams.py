@@ -9,12 +9,14 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from helpers import local_path
+
 from tidewater import schemas
 from tidewater.operators import text as T
 from tidewater.plans import loads, streams
 from tidewater.sources.tables import read_table_stream
 from tidewater.streaming import counts as C
-from tidewater.workspace import local_path, new_run_dir
+from tidewater.workspace import new_run_dir
 
 # Made-up feed rows: id 1 is hot, id None and a redelivered copy (same seq) included.
 FEED_ROWS = (

@@ -11,28 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one key are cut into segments of at least this many consecutive
-# order values (for example 4096 sequence numbers), so a running total over a
-# hot key is spread over many tasks instead of one. Correctness does not
-# depend on it.
-DEFAULT_SEGMENT_WIDTH = 4096
-
-# Segments are widened so that no key has more than this many; the window
-# that gives segments their starting offsets then sees at most this many
-# rows of one key.
-MAX_SEGMENTS = 65536
-
-
-def segment_width_for(df: DataFrame, column: str) -> int:
-    """A segment width for ``column`` that keeps every key under MAX_SEGMENTS.
-
-    One small aggregate (the column's range) decides it; the range, not the
-    row count, bounds the number of segments.
-    """
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    if lo is None:
-        return DEFAULT_SEGMENT_WIDTH
-    return max(DEFAULT_SEGMENT_WIDTH, -(-(int(hi) - int(lo) + 1) // MAX_SEGMENTS))
+# Rows of one key are cut into segments of this many consecutive order values
+# (for example 4096 sequence numbers), and segments into blocks, so neither a
+# hot key's rows nor its segments ever meet in one task. Results do not depend
+# on either number.
+SEGMENT_WIDTH = 4096
+BLOCK_SEGMENTS = 1024
+BEFORE_ALL = -(1 << 63)
 
 
 def key_by(df: DataFrame, key: Column, name: str = "k") -> DataFrame:
@@ -56,16 +41,6 @@ def count_per(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join on keys where null equals null; right's key columns are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
 def running_total(
     df: DataFrame,
     key: str,
@@ -73,53 +48,53 @@ def running_total(
     value: Column | None = None,
     name: str = "total",
     segment_by: str | None = None,
-    segment_width: int | None = None,
+    segment_width: int = SEGMENT_WIDTH,
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key in the given order (a count when value is None).
 
     Every input row gets the key's total up to and including itself. Ties in
     the order are broken arbitrarily, each row still adding once (a ROWS frame,
-    not RANGE). ``start`` optionally gives totals carried in from earlier
-    input, as rows (key, ``_start``); keys absent from it start at 0.
+    not RANGE); rows without an order value come first. ``start`` optionally
+    gives totals carried in from earlier input, as rows (key, ``_start``); keys
+    absent from it start at 0.
 
     Skew: a plain window sends all rows of a key to one task. Here rows are
-    cut into segments of ``segment_width`` consecutive values of
-    ``segment_by`` (default: the first order column, an integer). Per
-    (key, segment) the rows are summed with a partial aggregate, a window
-    over those sums gives each segment its starting offset, and the per-row
-    window runs within (key, segment) only. The width defaults to one that
-    leaves every key at most ``MAX_SEGMENTS`` segments, so neither window
-    holds more than a bounded share of a hot key: a key with a third of all
-    rows is spread over many tasks at every step. No row is dropped or
-    sampled.
+    cut into segments of ``segment_width`` consecutive values of ``segment_by``
+    (default: the first order column, an integer). The segments' sums, and the
+    sums of blocks of segments, give every segment its starting offset, and the
+    per-row window runs within (key, segment) only. A stray order value far from
+    the others adds one segment and changes nothing else. The rows themselves
+    are shuffled once: the join with the offsets and the window share one
+    partitioning, by a key column in which null equals null.
     """
     seg_col = segment_by or order[0]
-    if segment_width is None:
-        segment_width = segment_width_for(df, seg_col)
     weight = F.lit(1).cast("bigint") if value is None else F.coalesce(value.cast("bigint"), F.lit(0))
-    base = df.withColumn("_w", weight).withColumn(
-        "_seg", F.floor(F.col(seg_col) / F.lit(segment_width)).cast("bigint")
+    segment = F.coalesce(F.floor(F.col(seg_col) / segment_width).cast("bigint"), F.lit(BEFORE_ALL))
+    null_safe = F.struct(F.col(key).alias("key")).alias("_key")
+    base = df.select("*", null_safe, segment.alias("_seg"), weight.alias("_w"))
+
+    def before(partition: list[str], by: str, summed: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(summed).over(earlier), F.lit(0))
+
+    segments = base.groupBy("_key", "_seg").agg(F.sum("_w").alias("_sum")).withColumn(
+        "_block", F.floor(F.col("_seg") / BLOCK_SEGMENTS).cast("bigint")
+    )
+    blocks = segments.groupBy("_key", "_block").agg(F.sum("_sum").alias("_block_sum")).select(
+        "_key", "_block", before(["_key"], "_block", "_block_sum").alias("_before_block")
+    )
+    offset = F.col("_before_block") + F.col("_before_segment")
+    offsets = segments.withColumn("_before_segment", before(["_key", "_block"], "_seg", "_sum")).join(
+        blocks, ["_key", "_block"]
     )
-    per_segment = base.groupBy(key, "_seg").agg(F.sum("_w").alias("_seg_sum"))
-    offsets = per_segment.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_seg_sum").over(
-                Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_seg_sum")
     if start is not None:
         # Only the small per-(key, segment) table meets the carried totals.
-        offsets = (
-            offsets.alias("o")
-            .join(start.alias("s"), F.col(f"o.{key}").eqNullSafe(F.col(f"s.{key}")), "left")
-            .select("o.*", F.coalesce(F.col("s._start"), F.lit(0)).alias("_s"))
-            .withColumn("_offset", F.col("_offset") + F.col("_s"))
-            .drop("_s")
-        )
-    joined = _null_safe_join(base, offsets, [key, "_seg"])
-    within = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn(name, F.col("_offset") + F.sum("_w").over(within)).drop("_w", "_seg", "_offset")
+        offsets = offsets.join(start.select(null_safe, "_start"), "_key", "left")
+        offset = offset + F.coalesce(F.col("_start"), F.lit(0))
+    # Every row has an offset. As a left join it can broadcast the offsets but never the rows, so
+    # rows end up partitioned by segment and not by however the offsets were.
+    joined = base.join(offsets.select("_key", "_seg", offset.alias("_offset")), ["_key", "_seg"], "left")
+    within = Window.partitionBy("_key", "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_offset") + F.sum("_w").over(within)
+    return joined.withColumn(name, total).drop("_key", "_seg", "_w", "_offset")

@@ -8,10 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 import re
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udtf
 from pyspark.sql.types import StructType
 
 
@@ -55,55 +57,42 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 def map_records(
     df: DataFrame,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: StructType | str,
 ) -> DataFrame:
     """Apply a user record function to Arrow batches of rows.
 
-    ``fn`` maps a pandas frame of input records to a frame of the same length
-    with the output schema's columns; it runs on executors in Arrow batches,
-    never row by row.
+    ``fn`` maps a batch of input records to a batch of the same length with the
+    output schema's columns. Values reach it as they are: nulls stay nulls and
+    64-bit integers keep every digit.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = fn(pdf)
-            if len(out) != len(pdf):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = fn(batch)
+            if out.num_rows != batch.num_rows:
                 raise ValueError("a one-to-one record function changed the row count")
             yield out
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
-def named_record(pdf: pd.DataFrame) -> pd.DataFrame:
+def named_record(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Build the named record (id, data) from the first two fields of each row."""
-    return pd.DataFrame({"id": pdf.iloc[:, 0], "data": pdf.iloc[:, 1]})
+    return pa.RecordBatch.from_arrays(batch.columns[:2], names=["id", "data"])
 
 
-def flat_map_lines(
-    spark: SparkSession,
-    df: DataFrame,
-    udtf_class: type,
-    return_type: str,
-    view: str,
-    args: str,
-) -> DataFrame:
-    """Apply a user table function (zero or more rows per input row) with a
-    lateral join: ``SELECT f.* FROM view t, LATERAL fn(args) f``.
+def flat_map_lines(df: DataFrame, table_function: type, return_type: str) -> DataFrame:
+    """Apply a user table function (zero or more rows per input row) to a whole table.
 
-    Rows reach the function in Arrow batches; the view and function names
-    are registered in the session under ``view``.
+    The function's ``eval`` gets the rows as Arrow batches and yields Arrow
+    tables, so Python is called once per batch, not once per row.
     """
-    from pyspark.sql.functions import udtf
-
-    fn_name = f"{view}_fn"
-    spark.udtf.register(fn_name, udtf(udtf_class, returnType=return_type, useArrow=True))
-    df.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT f.* FROM `{view}` t, LATERAL {fn_name}({args}) f")
+    return arrow_udtf(table_function, returnType=return_type)(df.asTable())
 
 
 class LineTokens:
-    """A user table function: the lower-cased word tokens of one line with
+    """A user table function: the lower-cased word tokens of every line with
     their 0-based positions; a null line gives none.
 
     Python's ``str.lower`` applies the full Unicode mapping (U+0130 becomes
@@ -111,11 +100,14 @@ class LineTokens:
     digits and underscore, as in the column-expression tokenizer.
     """
 
-    def eval(self, line_id: int, value: str | None):
-        if value is None:
-            return
-        for pos, word in enumerate(_WORD.findall(value.lower())):
-            yield line_id, pos, word
+    def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        found = [_WORD.findall(v.lower()) if v is not None else [] for v in batch.column("value").to_pylist()]
+        counts = [len(words) for words in found]
+        yield pa.table({
+            "line_id": batch.column("line_id").take(pa.array(np.repeat(np.arange(len(found)), counts))),
+            "pos": pa.array([i for n in counts for i in range(n)], pa.int32()),
+            "word": pa.array([word for words in found for word in words], pa.string()),
+        })
 
 
 LINE_TOKENS_SCHEMA = "line_id bigint, pos int, word string"

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard error for distinct counts; 5% is five standard errors.
@@ -28,63 +28,37 @@ def sketch_shape(eps: float = DEFAULT_EPS, delta: float = DEFAULT_DELTA) -> tupl
     return int(math.ceil(math.log(1.0 / delta))), int(math.ceil(math.e / eps))
 
 
-def _cells(items: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """One row per (item occurrence, sketch row) with its bucket."""
-    return items.select(key, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("r")).withColumn(
+def item_counts(items: DataFrame, key: str) -> DataFrame:
+    """One row per distinct item with its occurrences ``n``, summed before the shuffle."""
+    return items.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _cells(counts: DataFrame, key: str, depth: int, width: int) -> DataFrame:
+    """One row per (item, sketch row) with its bucket."""
+    return counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("r")).withColumn(
         "b", F.pmod(F.xxhash64(F.col(key), F.col("r")), F.lit(width))
     )
 
 
-def count_min_sketch(items: DataFrame, key: str, eps: float = DEFAULT_EPS,
+def count_min_sketch(counts: DataFrame, key: str, eps: float = DEFAULT_EPS,
                      delta: float = DEFAULT_DELTA) -> DataFrame:
-    """The sketch as a small table (r, b, c); partial aggregation keeps the shuffle tiny."""
-    depth, width = sketch_shape(eps, delta)
-    return _cells(items, key, depth, width).groupBy("r", "b").agg(F.count(F.lit(1)).alias("c"))
+    """The sketch as a small table (r, b, c), built from item counts."""
+    return _cells(counts, key, *sketch_shape(eps, delta)).groupBy("r", "b").agg(F.sum("n").alias("c"))
 
 
 def count_min_estimates(items: DataFrame, key: str, name: str = "est", eps: float = DEFAULT_EPS,
                         delta: float = DEFAULT_DELTA) -> DataFrame:
     """Estimated count of every distinct item, read from the sketch."""
-    depth, width = sketch_shape(eps, delta)
-    sketch = count_min_sketch(items, key, eps, delta)
-    distinct = items.select(key).distinct()
+    counts = item_counts(items, key)
+    sketch = count_min_sketch(counts, key, eps, delta)
     return (
-        _cells(distinct, key, depth, width)
+        _cells(counts, key, *sketch_shape(eps, delta))
         .join(F.broadcast(sketch), ["r", "b"])
         .groupBy(key)
         .agg(F.min("c").cast("bigint").alias(name))
     )
 
 
-def collected_sketch(items: DataFrame, key: str, eps: float = DEFAULT_EPS,
-                     delta: float = DEFAULT_DELTA) -> tuple[DataFrame, int]:
-    """The sketch materialized once, and the number of occurrences N.
-
-    The sketch has at most ``depth * width`` cells whatever the input size
-    (about 13,600 at the default bounds), so it is collected and rebuilt as
-    a small local table that every later join can broadcast.
-    """
-    spark = items.sparkSession
-    cells = count_min_sketch(items, key, eps, delta).collect()
-    n = sum(c["c"] for c in cells if c["r"] == 0)
-    return spark.createDataFrame([(c["r"], c["b"], c["c"]) for c in cells], "r int, b bigint, c bigint"), n
-
-
-def probe(items: DataFrame, key: str, sketch: DataFrame, name: str = "est", eps: float = DEFAULT_EPS,
-          delta: float = DEFAULT_DELTA) -> DataFrame:
-    """Attach every row's sketch estimate for its item, by one broadcast join
-    per sketch row: no shuffle of the items."""
-    depth, width = sketch_shape(eps, delta)
-    out = items
-    for r in range(depth):
-        row = sketch.where(F.col("r") == r).select(F.col("b").alias(f"_b{r}"), F.col("c").alias(f"_c{r}"))
-        out = out.withColumn(f"_b{r}", F.pmod(F.xxhash64(F.col(key), F.lit(r)), F.lit(width))).join(
-            F.broadcast(row), f"_b{r}", "left"
-        )
-    est = F.least(*[F.coalesce(F.col(f"_c{r}"), F.lit(0)) for r in range(depth)])
-    return out.withColumn(name, est).drop(*[f"_b{r}" for r in range(depth)], *[f"_c{r}" for r in range(depth)])
-
-
 # Sketch rows used to pick heavy-hitter candidates. Estimates never
 # under-count at any depth, so depth only sets how many light items come
 # along as candidates (to be counted exactly and dropped): two rows keep that
@@ -96,18 +70,20 @@ def heavy_hitters(items: DataFrame, key: str, name: str = "est", share: float =
                   eps: float = DEFAULT_EPS, delta: float = CANDIDATE_DELTA) -> DataFrame:
     """Items whose count exceeds ``share`` of all occurrences, with their counts.
 
-    Pass one builds the sketch and N. Pass two keeps only occurrences whose
-    item the sketch estimates above ``share * N``; estimates never
-    under-count, so every heavy item survives, and since all occurrences of
-    a surviving item survive, counting them gives its exact count. Only
-    candidates reach the (partially aggregated) shuffle, never the full
-    vocabulary.
+    Estimates never under-count, so the items that the sketch puts above
+    ``share * N`` include every heavy one; their exact counts decide. The items
+    are read once: the sketch, N and the counts come from one aggregate.
     """
-    sketch, n = collected_sketch(items, key, eps, delta)
-    threshold = F.lit(share * n)
-    candidates = probe(items.select(key), key, sketch, "_est", eps, delta).where(F.col("_est") > threshold)
+    counts = item_counts(items, key)
+    depth, width = sketch_shape(eps, delta)
+    sketch = count_min_sketch(counts, key, eps, delta)
+    least = F.lit(share) * F.sum(F.when(F.col("r") == 0, F.col("c"))).over(Window.partitionBy(F.lit(0)))
+    heavy_cells = sketch.withColumn("_least", least).where(F.col("c") > F.col("_least"))
     return (
-        candidates.groupBy(key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias(name))
-        .where(F.col(name) > threshold)
+        _cells(counts, key, depth, width)
+        .join(F.broadcast(heavy_cells), ["r", "b"])
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("n").alias(name), F.max("_least").alias("_least"))
+        .where((F.col("_rows") == depth) & (F.col(name) > F.col("_least")))
+        .select(key, name)
     )

@@ -56,14 +56,12 @@ def ingest_mapped_job(
     """Stream the feed as (id, data) records into ``catalog.database.table``.
 
     The catalog is registered from ``plugin_class`` and ``options`` (passed
-    through uninterpreted) when either is given, made current for the load
-    and restored after. Database and table (id BIGINT COMMENT 'unique id',
+    through uninterpreted) and made current for the load; the session's catalog
+    and settings are restored after. Database and table (id BIGINT COMMENT 'unique id',
     data STRING) are created only when absent. Returns the table's name.
     """
-    if options or plugin_class:
-        TB.register_catalog(spark, catalog, plugin_class, options or {})
     records = R.map_record(read_record_feed_stream(spark, feed_path), "id", "data")
-    with TB.using_catalog(spark, catalog):
+    with TB.registered_catalog(spark, catalog, plugin_class, options):
         TB.create_database(spark, database, location=database_location)
         TB.create_table(spark, database, table, schemas.RECORD_TABLE_COLUMNS, catalog=catalog, provider=provider)
         name = TB.qualified(catalog, database, table)

@@ -9,6 +9,7 @@ shared checkpoint folder, so runs never collide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,22 +100,18 @@ def _effective_options(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_options_effective(spark, folder)
 
 
-def _load_into_catalog(spark: SparkSession, folder: str, df: DataFrame, catalog: str, stream: bool) -> str:
+def _load_into_catalog(spark: SparkSession, df: DataFrame, catalog: str, options: dict[str, str]) -> str:
     """Register the catalog, switch to it, create db.table1 if absent and load; restore after."""
     db = unique_name("db")
     location = new_run_dir(spark, "catalog_load") + f"/{db}"
-    with TB.using_catalog(spark, catalog):
+    with TB.registered_catalog(spark, catalog, None, options):
         TB.create_database(spark, db, location=location)
         name = TB.qualified(catalog, db, "table1")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.RECORD_TABLE_COLUMNS}) USING parquet")
         view = unique_name("records")
         df.createTempView(view)
-        if stream:
-            mapped = spark.sql(f"SELECT * FROM `{view}`")
-            stream_append(mapped, name, new_run_dir(spark, "checkpoint"))
-        else:
-            TB.check_columns(spark, name, spark.table(view))
-            spark.sql(f"INSERT INTO {name} SELECT * FROM `{view}`")
+        TB.check_columns(spark, name, df)
+        spark.sql(f"INSERT INTO {name} SELECT * FROM `{view}`")
         spark.catalog.dropTempView(view)
     return name
 
@@ -123,28 +120,32 @@ def sink_named_catalog(spark: SparkSession, folder: str, catalog: str = SESSION_
     """Register a catalog from properties, make it current, load db.table1, restore the current catalog."""
     from tidewater.plans.catalogs import options_of
 
-    TB.register_catalog(spark, catalog, None, options_of(_effective_options(spark, folder), "lake"))
-    name = _load_into_catalog(spark, folder, feed_records(spark, folder), catalog, stream=False)
-    return spark.table(name)
+    options = options_of(_effective_options(spark, folder), "lake")
+    return spark.table(_load_into_catalog(spark, feed_records(spark, folder), catalog, options))
 
 
 def ingest_mapped_batch(spark: SparkSession, folder: str, catalog: str = SESSION_CATALOG) -> DataFrame:
     """The bounded feed, mapped to records, loaded once into a catalog table."""
     df = R.map_record(read_record_feed(spark, table_file(folder, "record_feed")), "id", "data")
-    return spark.table(_load_into_catalog(spark, folder, df, catalog, stream=False))
+    from tidewater.plans.catalogs import options_of
+
+    options = options_of(_effective_options(spark, folder), "lake")
+    return spark.table(_load_into_catalog(spark, df, catalog, options))
 
 
 def ingest_mapped(spark: SparkSession, folder: str, catalog: str = SESSION_CATALOG) -> DataFrame:
     """The feed as a stream, mapped to records, appended through a view with a checkpoint
     into a new database of the catalog; a restart on the checkpoint adds nothing."""
+    from tidewater.plans.catalogs import options_of
     from tidewater.plans.jobs import ingest_mapped_job
 
+    options = options_of(_effective_options(spark, folder), "lake")
     db = unique_name("db")
     checkpoint = new_run_dir(spark, "checkpoint")
     location = new_run_dir(spark, "catalog_load") + f"/{db}"
     for _ in range(2):
         name = ingest_mapped_job(spark, table_file(folder, "record_feed"), catalog, db, "table1", checkpoint,
-                                 database_location=location)
+                                 options=options, database_location=location)
     return spark.table(name)
 
 
@@ -337,45 +338,30 @@ def load_batches(
 def concurrent_load_isolation(spark: SparkSession, folder: str, writers: int = 2) -> DataFrame:
     """Several writers append the records to one table while a reader queries it.
 
-    Each writer's load is its own ``load_id`` partition, written statically
-    and made visible only when committed and listed in the catalog. The
-    reader counts rows per load, over and over, until every writer is done,
-    then once more. Returns one row per observation and load: the reader's
-    pass, the load, the rows it saw and whether that was the whole load.
-    A load is never seen in part; a writer's error reaches the caller.
+    Each writer's load is its own ``load_id`` partition, made visible only when
+    it is committed and listed in the catalog. The reader counts rows per load
+    twice a second until every writer is done, then once more. Returns one row
+    per load: its rows in the end, and whether every reader saw all of them or
+    none. A writer's error reaches the caller.
     """
-    import threading
-
     records = feed_records(spark, folder)
     expected = records.count()
     name = new_record_table(spark, "concurrent", "id BIGINT, data STRING, load_id STRING")
-    errors: list[BaseException] = []
-
-    def load(k: int) -> None:
-        try:
-            overwrite_partition(records, name, {"load_id": f"load-{k}"})
-        except BaseException as e:  # handed to the caller below
-            errors.append(e)
-
-    threads = [threading.Thread(target=load, args=(k,)) for k in range(writers)]
-    for t in threads:
-        t.start()
-    seen = []
-    passes = 0
-    while True:
-        done = not any(t.is_alive() for t in threads)
+    seen: dict[str, set[int]] = {}
+
+    def read() -> None:
         spark.catalog.refreshTable(name)
-        counts = spark.table(name).groupBy("load_id").count().collect()
-        seen += [(passes, r["load_id"], r["count"]) for r in counts]
-        passes += 1
-        if done:
-            break
-    for t in threads:
-        t.join()
-    if errors:
-        raise errors[0]
+        for r in spark.table(name).groupBy("load_id").count().collect():
+            seen.setdefault(r["load_id"], set()).add(r["count"])
+
+    with ThreadPoolExecutor(writers) as pool:
+        loads = [pool.submit(overwrite_partition, records, name, {"load_id": f"load-{k}"}) for k in range(writers)]
+        while wait(loads, timeout=0.5).not_done:
+            read()
+    for load in loads:
+        load.result()
+    read()
     return spark.createDataFrame(
-        [(p, lid, n, n == expected) for p, lid, n in seen],
-        "pass INT, load_id STRING, n_rows BIGINT, whole BOOLEAN",
+        [(load, max(counts), counts == {expected}) for load, counts in sorted(seen.items())],
+        "load_id STRING, n_rows BIGINT, whole BOOLEAN",
     )
-

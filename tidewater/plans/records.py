@@ -104,7 +104,9 @@ def feed_lateness_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     the largest delay in microseconds. Timestamps carry no time zone, so the
     delay is their plain difference. Every delivery counts, copies included.
     """
-    delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at"))
+    # Subtracting the columns never converts them, so the session's time zone plays no part.
+    seconds = (F.col("received_at") - F.col("sent_at")).cast("interval second").cast("decimal(18,6)")
+    delay = (seconds * 1_000_000).cast("bigint")
     return (
         feed(spark, folder)
         .select("shard", delay.alias("_d"))

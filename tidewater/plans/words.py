@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tidewater.operators import records as R
 from tidewater.operators import sketches
 from tidewater.operators import text as T
-from tidewater.operators.keyed import running_total, segment_width_for
+from tidewater.operators.keyed import running_total
 from tidewater.plans.inputs import table_file
-from tidewater.sources.tables import read_record_feed, read_text_lines
-from tidewater.workspace import unique_name
+from tidewater.sources.tables import read_record_feed, read_text_lines, spread
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_text_lines(spark, table_file(folder, "text_lines"))
+    """The text lines, spread over the cores for the tokenizing that follows."""
+    return spread(read_text_lines(spark, table_file(folder, "text_lines")))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +44,13 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
-    """A user table function applied to every line through a lateral join;
-    the function given is the tokenizer, so the result equals ``tokenize``."""
-    return R.flat_map_lines(spark, lines(spark, folder), R.LineTokens, R.LINE_TOKENS_SCHEMA,
-                            unique_name("lines"), "t.line_id, t.value")
+    """A user table function applied to every line; the function given is the
+    tokenizer, so the result equals ``tokenize``."""
+    return R.flat_map_lines(lines(spark, folder).select("line_id", "value"), R.LineTokens, R.LINE_TOKENS_SCHEMA)
 
 
 def text_lower(spark: SparkSession, folder: str) -> DataFrame:
-    return T.lower_lines(lines(spark, folder))
+    return T.lower_lines(read_text_lines(spark, table_file(folder, "text_lines")))
 
 
 def text_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +79,8 @@ def word_count_per_record(spark: SparkSession, folder: str) -> DataFrame:
     The running count is spread over (word, line range) segments, so a word
     with a large share of all tokens is not counted in a single task.
     """
-    src = lines(spark, folder)
-    # The segment width comes from the line ids of the table itself (a
-    # one-column scan), not from the exploded tokens.
-    width = segment_width_for(src, "line_id")
-    toks = T.tokenize(src)
-    return running_total(toks, key="word", order=["line_id", "pos"], name="cnt", segment_width=width).select(
+    toks = T.tokenize(lines(spark, folder))
+    return running_total(toks, key="word", order=["line_id", "pos"], name="cnt").select(
         "line_id", "pos", "word", "cnt"
     )
 

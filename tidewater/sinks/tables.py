@@ -8,7 +8,7 @@ and can be registered again from its directory alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,17 +83,24 @@ def register_path_table(
     database: str,
     table: str,
     provider: str = DEFAULT_PROVIDER,
+    columns: str | None = None,
 ) -> str:
     """Register an existing warehouse table over its directory without writing data.
 
-    The schema is read from the files; registering again is a no-op.
+    The schema is read from the files; ``columns`` declares it for a table that
+    has none yet. Partitions found in the directory are registered too.
+    Registering again adds only partitions that are new.
     """
     create_database(spark, database, location=f"{warehouse.rstrip('/')}/{database}")
+    declared = f" ({columns})" if columns else ""
+    name = qualified(database, table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} USING {provider} "
+        f"CREATE TABLE IF NOT EXISTS {name}{declared} USING {provider} "
         f"LOCATION '{table_path(warehouse, database, table)}'"
     )
-    return qualified(database, table)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return name
 
 
 def register_catalog(
@@ -103,14 +110,41 @@ def register_catalog(
 
     ``plugin_class`` is the catalog implementation on the classpath; every
     option is passed through to it uninterpreted as
-    ``spark.sql.catalog.<name>.<key>``. The catalog is loaded on first use.
+    ``spark.sql.catalog.<name>.<key>``. The catalog is loaded on first use. A
+    name with a dot is refused: Spark would read it as an option.
     """
+    if "." in name:
+        raise ValueError(f"a catalog name cannot contain a dot: {name}")
     if plugin_class:
         spark.conf.set(f"spark.sql.catalog.{name}", plugin_class)
     for key, value in options.items():
         spark.conf.set(f"spark.sql.catalog.{name}.{key}", value)
 
 
+@contextmanager
+def registered_catalog(
+    spark: SparkSession, name: str, plugin_class: str | None = None, options: Mapping[str, str] | None = None
+):
+    """Register a catalog and make it current for the block.
+
+    Afterwards, also after an error, the catalog that was current is current
+    again and the session's settings are as before, so no credential among the
+    options outlives the load.
+    """
+    keys = [f"spark.sql.catalog.{name}", *(f"spark.sql.catalog.{name}.{k}" for k in options or {})]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        register_catalog(spark, name, plugin_class, options or {})
+        with using_catalog(spark, name):
+            yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def configured_catalogs(spark: SparkSession) -> list[str]:
     """Names of catalogs registered in the session configuration."""
     prefix = "spark.sql.catalog."
@@ -166,8 +200,3 @@ def describe(spark: SparkSession, name: str) -> list[tuple[str, str, str | None]
     """(column, type, comment) of a table as the catalog reports it."""
     return [(f.name, f.dataType.simpleString(), f.metadata.get("comment"))
             for f in spark.table(name).schema.fields]
-
-
-def drop_if_exists(spark: SparkSession, names: Iterable[str]) -> None:
-    for n in names:
-        spark.sql(f"DROP TABLE IF EXISTS {n}")

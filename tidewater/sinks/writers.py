@@ -51,8 +51,8 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict) -> None:
     ``df`` holds the table's other columns in order. The write runs as a
     dynamic partition overwrite in a session of its own: its files are staged
     in a folder unique to the job, so writers of other partitions of the same
-    table can run at the same time, and no setting of the caller's session is
-    touched. A new partition becomes visible to readers only once its files
+    table can run at the same time. That session takes over the caller's settings,
+    current catalog and database, and touches none of them. A new partition becomes visible to readers only once its files
     are committed and the catalog lists it.
     """
     spark = df.sparkSession
@@ -60,8 +60,10 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict) -> None:
     df.createGlobalTempView(view)
     writer = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.catalog."):
+        if key.startswith("spark.sql.catalog.") or spark.conf.isModifiable(key):
             writer.conf.set(key, value)
+    writer.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    writer.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     values = ", ".join(f"{_literal(v)} AS {quote(k)}" for k, v in spec.items())
     names = ", ".join(quote(k) for k in spec)

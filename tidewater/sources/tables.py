@@ -21,22 +21,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file is split at row-group boundaries, so a large table stored
-    as one row group is scanned by a single task, and everything fused into
-    that stage (tokenizing, for one) runs on one core. Only then is the scan
-    repartitioned round-robin over the default parallelism; a table with
-    enough splits is left as it is, so large inputs pay no extra shuffle.
-    When several branches of a plan read the same spread scan, Spark reuses
-    the one exchange.
+    """Spread a scan that leaves most of the cluster idle, before heavy work on its rows.
+
+    A Parquet file is split at row-group boundaries, so a table stored as one
+    row group is scanned by a single task, and everything fused into that stage
+    (tokenizing, for one) runs on one core. A scan that uses less than a quarter
+    of the cores is repartitioned round-robin; one with a healthy number of
+    splits is left alone, whatever the size of the cluster.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 4 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder of the file system it lies in."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def read_table_stream(
     spark: SparkSession,
     path: str,
@@ -45,13 +50,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Read Parquet files as a stream with an explicit schema.
 
-    ``path`` may be a folder of files or one ``.parquet`` file; new files that
-    land in the folder are picked up by later micro-batches.
+    ``path`` may be a folder of files, whatever its name, or one ``.parquet``
+    file; new files that land in the folder are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         return reader.parquet(folder)
@@ -72,7 +77,7 @@ def read_record_feed_stream(
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The table of landed text lines."""
-    return spread(read_table(spark, path, schemas.TEXT_LINES))
+    return read_table(spark, path, schemas.TEXT_LINES)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

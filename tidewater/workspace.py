@@ -42,12 +42,3 @@ def unique_name(prefix: str) -> str:
     """A table, view or query name that no other run uses."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", prefix)
     return f"{safe}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file functions can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
