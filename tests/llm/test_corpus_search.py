@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import hamming_search, jobs, private_data, repeats, secrets, spans, substrings, vantage
+from tidewater.llm import hamming_search, jobs, passages, private_data, repeats, secrets, spans, substrings, vantage
 from tidewater.llm.words import whole_text
 
 SCHEMA = "doc_id bigint, text string, kept string, exact int"
@@ -39,7 +39,13 @@ def covered(starts, size, total):
     return inside
 
 
-def test_repeated_byte_strings_are_removed(spark, docs, texts):
+@pytest.fixture(params=[passages.FREQUENT_BLOCKS, 2, 0], ids=["in shards", "mixed", "by counts"])
+def frequent_blocks(request, monkeypatch):
+    """Blocks of one anchor from which on windows are counted instead of compared in a shard."""
+    monkeypatch.setattr(passages, "FREQUENT_BLOCKS", request.param)
+
+
+def test_repeated_byte_strings_are_removed(spark, docs, texts, frequent_blocks):
     size, bodies = substrings.MIN_BYTES, [(t or "").encode() for t in texts]
     seen = collections.Counter(b[i : i + size] for b in bodies for i in range(len(b) - size + 1))
     for r in substrings.remove_repeated_strings(docs).collect():
@@ -51,7 +57,7 @@ def test_repeated_byte_strings_are_removed(spark, docs, texts):
     assert substrings.remove_repeated_strings(docs.limit(0)).count() == 0
 
 
-def test_passages_of_earlier_documents_are_removed(docs, texts):
+def test_passages_of_earlier_documents_are_removed(docs, texts, frequent_blocks):
     size, own = repeats.WINDOW_WORDS, [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     first = {}
     for doc, words in enumerate(own):

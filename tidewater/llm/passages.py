@@ -13,6 +13,9 @@ where it must:
 3. Only for the blocks in between, those at the edges of repeated passages, are
    the symbols fetched, together with one copy of each different block that has
    the same anchor. ``resolve`` compares their windows, shard by shard.
+4. A very frequent passage can have more edges than one shard should hold. The
+   windows of such an anchor are hashed one by one instead and counted like the
+   blocks before, so no task ever needs all of them.
 """
 
 from __future__ import annotations
@@ -24,12 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.anchors import anchor_blocks, digest
+from tidewater.llm.anchors import anchor_blocks, digest, gram_hashes
 from tidewater.llm.words import whole_text
 from tidewater.workspace import new_run_dir
 
 #: Blocks whose symbols one shard compares, on average.
 SHARD_BLOCKS = 4000
+#: Blocks of one anchor that are still compared in a shard.
+FREQUENT_BLOCKS = 10_000
+#: Blocks whose windows are hashed at a time.
+HASHED_BLOCKS = 1000
 LAST_KEY = (1 << 63) - 1
 
 Symbols = Callable[[str], np.ndarray]
@@ -63,6 +70,30 @@ def _blocks(docs: DataFrame, text: str, symbols: Symbols, window: int, gram: int
     return docs.select("_doc", "_text", whole_text(text)).mapInArrow(cut, ", ".join(f"{n} bigint" for n in names))
 
 
+def _windows(edges: DataFrame, kind: np.dtype, window: int) -> DataFrame:
+    """One row per window of the given blocks: its hash, document, start, and whether its block is open."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, HASHED_BLOCKS):
+                doc, name, first, last, is_open, symbols = batch.slice(at, HASHED_BLOCKS).columns
+                first, last = first.to_numpy(), last.to_numpy()
+                counts = last - first + 1
+                joined = np.frombuffer(b"".join(symbols.to_pylist()), kind).astype(np.uint64) + np.uint64(1)
+                position, block = starts_of(counts + window - 1, counts)
+                offsets = np.cumsum(counts + window - 1) - (counts + window - 1)
+                hashes = window_hashes(lambda n: gram_hashes(joined, n), window)[position]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), doc.take(pa.array(block)), name.take(pa.array(block)),
+                     pa.array(first[block] + position - offsets[block]), is_open.take(pa.array(block))],
+                    names=["hash", "_doc", "_text", "start", "open"],
+                )
+
+    return edges.select("_doc", "_text", "first", "last", "open", "symbols").mapInArrow(
+        cut, "hash bigint, _doc bigint, _text bigint, start bigint, open boolean"
+    )
+
+
 def repeated_starts(
     docs: DataFrame, text: str, symbols: Symbols, window: int, gram: int, resolve: Resolve, earlier_only: bool
 ) -> DataFrame:
@@ -90,9 +121,11 @@ def repeated_starts(
         (F.struct("_doc", "_text", "first") == F.col("copy")).alias("sample"),
     ), "shared")
 
-    unsure = shared.where("open").select("anchor").distinct()
-    compared = shared.where("open OR sample").join(unsure, "anchor", "left_semi").select(
-        "_doc", "_text", F.struct("anchor", "first", "last", "at", "open").alias("block")
+    compared = shared.where("open OR sample")
+    unsure = compared.groupBy("anchor").agg(F.count_if("open").alias("n_open"), F.count(F.lit(1)).alias("n"))
+    unsure = unsure.where("n_open > 0").select("anchor", (F.col("n") > FREQUENT_BLOCKS).alias("frequent"))
+    compared = compared.join(unsure, "anchor").select(
+        "_doc", "_text", F.struct("anchor", "first", "last", "at", "open", "frequent").alias("block")
     )
     wanted = compared.groupBy("_doc", "_text").agg(F.collect_set("block").alias("blocks"))
     texts = docs.select("_doc", "_text", whole_text(text).alias("text")).join(wanted, ["_doc", "_text"])
@@ -103,7 +136,7 @@ def repeated_starts(
             for doc, name, value, found in zip(*(batch.column(i) for i in range(4)), strict=True):
                 own = symbols(value.as_py())
                 rows += [
-                    (b["anchor"], doc.as_py(), name.as_py(), b["first"], b["last"], b["at"], b["open"],
+                    (b["anchor"], doc.as_py(), name.as_py(), b["first"], b["last"], b["at"], b["open"], b["frequent"],
                      own[b["first"] : b["last"] + window].tobytes())
                     for b in found.as_py()
                 ]
@@ -113,9 +146,10 @@ def repeated_starts(
                 )
 
     whole = ["anchor", "_doc", "_text", "first", "last", "at"]
-    fields = pa.schema([*((n, pa.int64()) for n in whole), ("open", pa.bool_()), ("symbols", pa.binary())])
-    schema = ", ".join(f"{n} bigint" for n in whole) + ", open boolean, symbols binary"
-    edges = written(texts.mapInArrow(fetch, schema), "edges")
+    fields = pa.schema([*((n, pa.int64()) for n in whole), ("open", pa.bool_()), ("frequent", pa.bool_()), ("symbols", pa.binary())])
+    schema = ", ".join(f"{n} bigint" for n in whole) + ", open boolean, frequent boolean, symbols binary"
+    fetched = written(texts.mapInArrow(fetch, schema), "edges")
+    edges = fetched.where("NOT frequent").drop("frequent")
     shards = max(1, edges.count() // SHARD_BLOCKS)
     kind = symbols("").dtype
 
@@ -136,7 +170,12 @@ def repeated_starts(
     resolved = edges.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         compare, "_doc bigint, _text bigint, first bigint, last bigint"
     )
-    return shared.where("again").select("_doc", "_text", "first", "last").union(resolved)
+    windows = written(_windows(fetched.where("frequent"), kind, window), "windows")
+    counts = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
+    counts = written(counts.where("lo < hi" if earlier_only else "n > 1").select("hash", "lo"), "counts")
+    counted = windows.where("open").join(counts, "hash").where(F.col("_doc") > F.col("lo") if earlier_only else F.lit(True))
+    counted = counted.select("_doc", "_text", F.col("start").alias("first"), F.col("start").alias("last"))
+    return shared.where("again").select("_doc", "_text", "first", "last").union(resolved).union(counted)
 
 
 def with_ranges(docs: DataFrame, starts: DataFrame) -> DataFrame:
