@@ -124,7 +124,7 @@ def repeated_starts(
     compared = shared.where("open OR sample")
     unsure = compared.groupBy("anchor").agg(F.count_if("open").alias("n_open"), F.count(F.lit(1)).alias("n"))
     unsure = unsure.where("n_open > 0").select("anchor", (F.col("n") > FREQUENT_BLOCKS).alias("frequent"))
-    compared = compared.join(unsure, "anchor").select(
+    compared = compared.join(written(unsure, "unsure"), "anchor").select(
         "_doc", "_text", F.struct("anchor", "first", "last", "at", "open", "frequent").alias("block")
     )
     wanted = compared.groupBy("_doc", "_text").agg(F.collect_set("block").alias("blocks"))
