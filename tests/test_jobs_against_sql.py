@@ -28,6 +28,10 @@ CASES = [
     ("stream_word_count_complete", streams.stream_word_count_complete, Q.STREAM_WORD_COUNT_COMPLETE_SQL),
     ("stream_records_per_id", streams.stream_records_per_id, Q.STREAM_RECORDS_PER_ID_SQL),
     ("stream_running_sum", streams.stream_running_sum, Q.STREAM_RUNNING_SUM_SQL),
+    ("stream_running_total", streams.stream_running_total, Q.STREAM_RUNNING_TOTAL_SQL),
+    ("stream_word_count_per_record", streams.stream_word_count_per_record, Q.STREAM_WORD_COUNT_PER_RECORD_SQL),
+    ("ingest_each_message_once", loads.ingest_each_message_once, Q.INGEST_EACH_MESSAGE_ONCE_SQL),
+    ("upsert_latest_record", loads.upsert_latest_record, Q.UPSERT_LATEST_RECORD_SQL),
     ("catalog_options_effective", catalogs.catalog_options_effective, Q.CATALOG_OPTIONS_EFFECTIVE_SQL),
     ("describe_table", catalogs.describe_table, Q.DESCRIBE_TABLE_SQL),
     ("schema_check_before_load", catalogs.schema_check_before_load, Q.SCHEMA_CHECK_SQL),

@@ -18,6 +18,7 @@ from tidewater.operators import records as R
 from tidewater.plans.inputs import table_file
 from tidewater.plans.records import records as feed_records
 from tidewater.sinks import tables as TB
+from tidewater.sinks.compaction import compact_table
 from tidewater.sinks.writers import append, overwrite_partition, print_counts
 from tidewater.sources.tables import read_record_feed, read_record_feed_stream, read_table_stream
 from tidewater.streaming.append import (
@@ -28,6 +29,7 @@ from tidewater.streaming.append import (
     run_batches,
     stream_append,
 )
+from tidewater.streaming.merge import append_each_once, upsert_latest
 from tidewater.workspace import new_run_dir, unique_name
 
 # The catalog records are loaded into when none is named: the session's own.
@@ -198,6 +200,45 @@ def ingest_full_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def ingest_each_message_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a table that stores every message once, however often it is delivered.
+
+    A second load with a new checkpoint adds nothing.
+    """
+    name = new_record_table(
+        spark, "messages", "seq BIGINT, id BIGINT, data STRING, received_at TIMESTAMP_NTZ, load_id STRING"
+    )
+    for _ in range(2):
+        feed = _record_stream(spark, folder).select("seq", "id", "data", "received_at")
+        append_each_once(feed, name, new_run_dir(spark, "checkpoint"), key="seq")
+    return spark.table(name).drop("load_id")
+
+
+def upsert_latest_record(spark: SparkSession, folder: str) -> DataFrame:
+    """A table with the newest record of every id, updated after every micro-batch of the feed."""
+    name = new_record_table(spark, "latest", "id BIGINT, seq BIGINT, data STRING")
+    feed = _record_stream(spark, folder).select("id", "seq", "data")
+    upsert_latest(feed, name, new_run_dir(spark, "checkpoint"), key="id", version="seq")
+    return spark.table(name)
+
+
+def compact_streamed_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream feed files into a table one by one, then rewrite its many small files into few.
+
+    The stream goes on afterwards on its checkpoint; without new input it adds nothing.
+    """
+    name, checkpoint = new_record_table(spark, "compacted"), new_run_dir(spark, "checkpoint")
+
+    def load() -> None:
+        feed = read_record_feed_stream(spark, landing_dir, max_files_per_trigger=1)
+        stream_append(R.map_record(feed, "id", "data"), name, checkpoint)
+
+    load()
+    compact_table(spark, name)
+    load()
+    return spark.table(name)
+
+
 def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines streamed into a one-column table created on demand."""
     name, *_ = _new_path_table(spark, "lines", "value STRING COMMENT 'one line of text'")

@@ -172,3 +172,21 @@ SELECT shard, count(*)::BIGINT AS n_rows,
        max(date_diff('microsecond', sent_at, received_at))::BIGINT AS max_delay_us
 FROM record_feed GROUP BY shard
 """
+
+STREAM_RUNNING_TOTAL_SQL = """
+SELECT seq, id, coalesce(length(data), 0)::BIGINT AS added,
+       sum(coalesce(length(data), 0)) OVER (PARTITION BY id ORDER BY seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS total
+FROM record_feed
+"""
+
+STREAM_WORD_COUNT_PER_RECORD_SQL = (
+    TOKENS_CTE + "SELECT word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos)::BIGINT AS cnt FROM tok"
+)
+
+INGEST_EACH_MESSAGE_ONCE_SQL = "SELECT DISTINCT seq, id, data, received_at FROM record_feed"
+
+UPSERT_LATEST_RECORD_SQL = """
+SELECT id, seq, data FROM record_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
+"""

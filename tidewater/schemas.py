@@ -39,6 +39,16 @@ TEXT_LINES = StructType(
     ]
 )
 
+# Lines of a log with the times they were written and landed.
+TIMED_LINES = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("written_at", TimestampNTZType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("value", StringType()),
+    ]
+)
+
 # One string per line, as read from text files.
 LINE = StructType([StructField("value", StringType())])
 

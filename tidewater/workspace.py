@@ -42,3 +42,9 @@ def unique_name(prefix: str) -> str:
     """A table, view or query name that no other run uses."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", prefix)
     return f"{safe}_{uuid.uuid4().hex[:10]}"
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
