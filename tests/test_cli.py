@@ -35,6 +35,19 @@ def test_word_count_final_and_stream(spark):
     assert Counter(r.value for r in read_lines(spark, out2).collect()) == WANT
 
 
+def test_word_count_per_record_goes_on_after_a_restart(spark):
+    lines, out, checkpoint = _lines_dir(spark), new_run_dir(spark, "out"), new_run_dir(spark, "ck")
+    args = ["word-count", "--lines", lines, "--out", out, "--checkpoint", checkpoint, "--per-record"]
+    main(args)
+    with open(os.path.join(lines, "b.txt"), "w", encoding="utf-8") as f:
+        f.write("to THE end\n")
+    for _ in range(2):  # the second restart finds nothing new
+        main(args)
+    want = {"to": 3, "be": 2, "or": 1, "not": 1, "the": 3, "end": 3}
+    got = Counter(r.value for r in read_lines(spark, out).collect())
+    assert got == Counter(f"({word},{n})" for word, total in want.items() for n in range(1, total + 1))
+
+
 def test_ingest_positional_then_reopen(spark):
     feed = new_run_dir(spark, "feed")
     rows = [(1, 0, 1, "foo", None, None), (2, 0, 1, "bar", None, None), (3, 0, None, None, None, None)]

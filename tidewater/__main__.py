@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("--lines", required=True)
     w.add_argument("--out", required=True)
     w.add_argument("--checkpoint")
+    w.add_argument("--per-record", action="store_true", help="one updated count per token; needs a checkpoint")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         print(jobs.ingest_positional_job(spark, args.feed, args.warehouse, args.database, args.table,
                                          args.checkpoint))
     else:
-        jobs.word_count_job(spark, args.lines, args.out, checkpoint=args.checkpoint)
+        jobs.word_count_job(spark, args.lines, args.out, checkpoint=args.checkpoint, per_record=args.per_record)
 
 
 if __name__ == "__main__":

@@ -93,15 +93,22 @@ def word_count_job(
     out_dir: str,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    per_record: bool = False,
 ) -> None:
     """Count the words of the text files under ``lines_path`` into ``(word,n)`` lines.
 
     Without a checkpoint the final counts are written once to ``out_dir``.
     With one, the files are read as a stream and every micro-batch's changed
-    counts are written to ``out_dir/batch=<id>``; a restart resumes.
+    counts are written to ``out_dir/batch=<id>``; a restart resumes. With
+    ``per_record`` as well, every token occurrence writes its word's count so far.
     """
+    if per_record and checkpoint is None:
+        raise ValueError("counts per record need a checkpoint")
     if checkpoint is None:
         print_counts(T.count_words(read_lines(spark, lines_path)), out_dir)
         return
     lines = read_lines_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
-    C.print_updates(T.count_words(lines), out_dir, checkpoint)
+    if per_record:
+        C.print_per_record_counts(T.words(lines), out_dir, checkpoint)
+    else:
+        C.print_updates(T.count_words(lines), out_dir, checkpoint)
