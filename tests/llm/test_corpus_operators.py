@@ -133,6 +133,21 @@ def test_packing_places_every_token_once(docs, empty, vocabulary):
     assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(600, 300), (600, 600, 600), (700,), (300,), (300, 100), (1024, 513, 510)])
+def test_last_pieces_of_a_partition_are_packed_whole(spark, vocabulary, sizes):
+    # Invented texts of one token per letter pair, and the end token.
+    rows = [(i, " a" * (n - 1)) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    ends, filled = collections.Counter(), collections.Counter()
+    for p in sorted(packing.pack_documents(docs, vocabulary).collect(), key=lambda p: (p.doc_id, p.start)):
+        assert p.doc_tokens == sizes[p.doc_id]
+        assert p.start == ends[p.doc_id] and p.length > 0 and len(p.ids) == 4 * p.length
+        ends[p.doc_id] += p.length
+        filled[p.sequence_id, p.window] += p.length
+    assert ends == dict(enumerate(sizes))
+    assert all(n <= window for (_, window), n in filled.items())
+
+
 def test_mix_meets_capped_targets(docs, empty):
     mixed = mixing.mix_sources(docs, 1.5, 2.0, (3.0, 1.0, 2.0))
     rows = mixed.collect()

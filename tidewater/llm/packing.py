@@ -111,7 +111,8 @@ class _Packer:
         """Pack the pool tier by tier while it fills windows; ``final`` pads what is left to one more."""
         waiting = sum(p[0] for p in self.pool)
         for shorter, window in reversed(list(zip((0, *self.tiers), self.tiers, strict=False))):
-            while waiting >= window and self.pool and (self.pool[-1][0] > shorter):
+            # A longer piece fits no window of this tier: it waits for more pieces or for the padded window.
+            while waiting >= window and self.pool and shorter < self.pool[-1][0] <= window:
                 self.place([first := self.pool.pop(), *self.fill(window - first[0])], window)
                 waiting -= window
         if final and self.pool:
