@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import hamming_search, jobs, passages, private_data, repeats, secrets, spans, substrings, vantage
+from tidewater.llm import hamming_search, jobs, passages, private_data, repeats, secrets, spans, substrings, trees, vantage
 from tidewater.llm.words import whole_text
 
 SCHEMA = "doc_id bigint, text string, kept string, exact int"
@@ -123,6 +123,21 @@ def test_secret_filter_on_held_out_documents(spark, data_dir):
     assert secrets.find_secrets(docs.limit(0), None).count() == 0
 
 
+def test_rare_secrets_are_sampled_and_kept(spark, monkeypatch):
+    # Invented keys, made up for this test: three assigned ones and one in an issued format.
+    issued = "AKIA" + "Q7" * 8
+    held = {n: f'token = "q{n}Zk8Rw2Lm5Xt9Bv"' for n in (700, 1900, 2800)} | {1200: f"see {issued} there"}
+    docs = spark.createDataFrame([(n, held.get(n, f"part-number-{n:09d}")) for n in range(3000)], "doc_id int, text string")
+    monkeypatch.setattr(secrets, "TRAINING_ROWS", 200)
+    sample = secrets.sample_findings(docs).withColumn(
+        "label", secrets.issued_or_assigned(F.col("value"), F.col("before"))).collect()
+    assert sum(r.label for r in sample) == 4 and 20 < len(sample) < 200
+    assert sum(r.weight for r in sample if not r.label) == pytest.approx(2996, rel=0.5)
+    found = lambda keep: {r.doc_id for r in secrets.find_secrets(docs, keep).where(F.size("secrets") > 0).collect()}
+    assert found(None) == set(held)
+    assert found(trees.TreeScore((), secrets.FEATURES, 1.0)) == {1200}  # a filter that selects nothing
+
+
 def test_nearest_codes_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     codes = rng.integers(-(2**63), 2**63 - 1, 600)

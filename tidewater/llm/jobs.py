@@ -18,7 +18,7 @@ from tidewater.llm.packing import pack_documents
 from tidewater.llm.private_data import KINDS, find_private_data
 from tidewater.llm.quality import passes, quality_ledger
 from tidewater.llm.repeats import remove_repeated_passages
-from tidewater.llm.secrets import find_secrets, fit_filter, issued_or_assigned, sample_findings
+from tidewater.llm.secrets import find_secrets, fit_filter, sample_findings
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.spans import span_text
 from tidewater.llm.substrings import remove_repeated_strings
@@ -112,8 +112,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document by a filter trained on the table's own findings."""
     docs = documents(spark, folder)
-    labelled = sample_findings(docs).withColumn("label", issued_or_assigned(F.col("value"), F.col("before")))
-    found = find_secrets(docs, fit_filter(labelled))
+    found = find_secrets(docs, fit_filter(sample_findings(docs)))
     return found.select(
         "doc_id", "n_candidates", F.size("secrets").cast("bigint").alias("n_secrets"), span_text(F.col("secrets")).alias("spans")
     )

@@ -9,6 +9,8 @@ trained on labelled findings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,32 +54,46 @@ def candidates(text: Column) -> Column:
     return F.transform(match_spans(searched, CANDIDATE), described)
 
 
-def sample_findings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Candidates of at most about ``TRAINING_ROWS`` documents spread over the table, one per row, to be labelled."""
-    share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
-    sample = docs.select(whole_text(text).alias("t")).sample(fraction=share, seed=1)
-    return sample.select(F.explode(candidates(F.col("t"))).alias("c")).select("c.*")
-
-
 def issued_or_assigned(value: Column, before: Column) -> Column:
     """Label for findings nobody reviewed: an issued format, or assigned to a name that means a secret."""
     assigned = F.rlike(before, F.lit(ASSIGNED)) & F.rlike(before, F.lit(SECRET_WORD))
     return (F.rlike(value, F.lit(ISSUED)) | assigned).cast("double")
 
 
+def sample_findings(docs: DataFrame, text: str = "text", label: Callable[[Column, Column], Column] = issued_or_assigned) -> DataFrame:
+    """Candidates to train on, one per row, with their ``label`` (from value and text before) and ``weight``.
+
+    Drawn from the candidates of all documents, at most about half of
+    ``TRAINING_ROWS`` for each label, so rare secrets are not missed. A row stands
+    for ``weight`` candidates of its label.
+    """
+    found = docs.select(F.explode(candidates(whole_text(text))).alias("c")).select("c.*")
+    found = found.withColumn("label", label(F.col("value"), F.col("before")))
+    total = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
+    # A little less than half, as a random share can come out larger than asked for.
+    share = {value: min(1.0, 0.45 * TRAINING_ROWS / max(1, total.get(value, 0))) for value in (0.0, 1.0)}
+    drawn = F.when(F.col("label") == 1, share[1.0]).otherwise(share[0.0])
+    return found.where(F.rand(seed=1) < drawn).withColumn("weight", 1 / drawn)
+
+
 def fit_filter(findings: DataFrame) -> TreeScore | None:
-    """Random forest over findings with the features and a ``label`` (1.0 for a secret)."""
+    """Random forest over findings with the features, a ``label`` (1.0 for a secret) and perhaps a ``weight``."""
     return fit_trees(findings, FEATURES, RandomForestClassifier(numTrees=15, maxDepth=4, seed=1), MIN_PRECISION)
 
 
 def find_secrets(docs: DataFrame, keep: TreeScore | None, text: str = "text") -> DataFrame:
     """Add ``n_candidates`` and ``secrets``, an array of ``start, end, kind``, for every whole text.
 
-    Without a filter (too few labelled findings to train one) every candidate in
-    an issued format is a secret. A null text has none; repeated rows and all
-    other columns are kept. No row moves between partitions.
+    Candidates in an issued format are secrets whatever the filter says. Without a
+    filter (too few labelled findings to train one) those assigned to a name that
+    means a secret are, too. A null text has none; repeated rows and all other
+    columns are kept. No row moves between partitions.
     """
-    chosen = (lambda c: keep.selects(lambda f: c[f])) if keep else (lambda c: F.rlike(c["value"], F.lit(ISSUED)))
+    def chosen(c: Column) -> Column:
+        if keep is None:
+            return issued_or_assigned(c["value"], c["before"]) == 1
+        return F.rlike(c["value"], F.lit(ISSUED)) | keep.selects(lambda f: c[f])
+
     spans = lambda found: F.transform(F.filter(found, chosen), lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), F.lit("secret").alias("kind")))
     result = let(candidates(whole_text(text)), lambda found: F.struct(

@@ -73,10 +73,12 @@ def fit_trees(
 
     At most ``TRAINING_ROWS`` rows are used. Four fifths train the trees; on the
     rest the threshold is set to the lowest score from which on at least
-    ``precision`` of the rows are positive. Without both labels, or where no score
-    reaches that precision, there is no model.
+    ``precision`` of the rows are positive, each counted by its ``weight`` if there
+    is such a column. Without both labels, or where no score reaches that
+    precision, there is no model.
     """
-    rows = labelled.select(*[F.col(f).cast("double") for f in features], "label").limit(TRAINING_ROWS).collect()
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0).alias("weight")
+    rows = labelled.select(*[F.col(f).cast("double") for f in features], "label", weight).limit(TRAINING_ROWS).collect()
     held = [r for i, r in enumerate(rows) if i % 5 == 4]
     train = [r for i, r in enumerate(rows) if i % 5 != 4]
     if len({r["label"] for r in train}) < 2 or not held:
@@ -85,11 +87,12 @@ def fit_trees(
     frame = lambda part: spark.createDataFrame(part, labelled.sparkSession.createDataFrame(rows[:1]).schema).coalesce(1)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(frame(train))
     model = TreeScore(read_trees(estimator.fit(vectors).toDebugString), features)
-    scored = frame(held).select(model.score(F.col).alias("score"), "label").collect()
+    scored = frame(held).select(model.score(F.col).alias("score"), "label", "weight").collect()
     scored.sort(key=lambda r: -r["score"])
-    threshold, right = None, 0.0
-    for n, (row, after) in enumerate(zip(scored, [*scored[1:], None], strict=True), 1):
-        right += row["label"]
-        if right >= precision * n and (after is None or after["score"] < row["score"]):
+    threshold, right, total = None, 0.0, 0.0
+    for row, after in zip(scored, [*scored[1:], None], strict=True):
+        right += row["weight"] * row["label"]
+        total += row["weight"]
+        if right >= precision * total and (after is None or after["score"] < row["score"]):
             threshold = row["score"]
     return None if threshold is None else TreeScore(model.trees, features, threshold)
