@@ -36,11 +36,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group; of repeated rows, one.
 
-    Rows without an id go, as later stages could not tell them apart.
+    Ids may be missing or shared by different texts: a document is known by its id
+    and text together, and one without an id is kept where no other in its group has one.
     """
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    known = docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("digest")))
+    groups = near_duplicates(known, shingle=3, max_bits=3, key="_key")
+    first = groups.where("_key = component_id").select("_key")
+    return known.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,10 +55,9 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated, or left out, so that their sources meet the target weights."""
-    mixed = mix_sources(docs, jobs.MIX_SHARE, jobs.MIX_EPOCHS, jobs.MIX_WEIGHTS)
-    taken = mixed.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    joined = docs.join(taken, "doc_id")
-    return _as_documents(repeat_documents(joined, F.col("_taken"), F.col("_size")), docs)
+    mixed = mix_sources(docs, jobs.MIX_SHARE, jobs.MIX_EPOCHS, jobs.MIX_WEIGHTS, keep_rows=True)
+    rows = mixed.select("row.*", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    return _as_documents(repeat_documents(rows, F.col("_taken"), F.col("_size")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

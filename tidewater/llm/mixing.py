@@ -74,6 +74,7 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     seed: int = 17,
+    keep_rows: bool = False,
 ) -> DataFrame:
     """Decide how many words of every document a mix takes.
 
@@ -83,9 +84,11 @@ def mix_sources(
     for null) of every row, the ``source_size`` and ``target`` of its source and
     ``taken``: at most ``max_epochs`` times the size, repetitions counted. The
     same rows and seed give the same result. Rows with equal keys are chosen
-    together; an empty table gives no rows.
+    together; an empty table gives no rows. ``keep_rows`` adds ``row``, a struct of
+    all columns of ``docs``, so no join by key is needed to find the document again.
     """
-    sized = docs.select(F.col(key), F.col(source), word_count(whole_text(text)).alias("size"))
+    row = [F.struct(*docs.columns).alias("row")] if keep_rows else []
+    sized = docs.select(F.col(key), F.col(source), word_count(whole_text(text)).alias("size"), *row)
     binned = sized.withColumn("_bin", _unit_bin([key], seed))
     folder = new_run_dir(docs.sparkSession, "mix")
     binned.groupBy(source, "_bin").agg(F.sum("size").alias("_words")).write.parquet(folder)
@@ -120,7 +123,7 @@ def mix_sources(
     return (
         binned.join(plan, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("taken", (F.col("_whole") * F.col("size") + F.round(part * F.col("size"))).cast("bigint"))
-        .select(key, source, "size", "source_size", "target", "taken")
+        .select(key, source, "size", "source_size", "target", "taken", *(["row"] if keep_rows else []))
     )
 
 
