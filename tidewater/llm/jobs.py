@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.hamming_search import nearest_codes, sign_code
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.periodic import find_periodic_runs
 from tidewater.llm.private_data import KINDS, find_private_data
 from tidewater.llm.quality import passes, quality_ledger
 from tidewater.llm.repeats import remove_repeated_passages
@@ -109,6 +110,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and hashes of all runs and of the collapsed text."""
+    found = find_periodic_runs(docs)
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    one = F.when(F.size("runs") > 0, longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), *[one[n].alias(n) for n in ("start", "length", "period")],
+        F.floor(1000 * one["length"] / one["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document by a filter trained on the table's own findings."""
     docs = documents(spark, folder)
