@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.hamming_search import nearest_codes, sign_code
+from tidewater.llm.jaccard import similar_documents
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.periodic import find_periodic_runs
@@ -110,6 +111,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles and group of documents with nearly equal shingles, for every document."""
+    return similar_documents(documents(spark, folder))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Number of periodic runs of every document, its longest run, and hashes of all runs and of the collapsed text."""
     found = find_periodic_runs(docs)
