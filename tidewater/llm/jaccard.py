@@ -36,6 +36,7 @@ LEAST_PERCENT = 90
 SHINGLE_WORDS = 3
 #: Shingles are counted by hash in so many buckets, to tell rare from common ones.
 BUCKETS = 1 << 18
+COUNTED_TEXTS = 1000
 SKETCH_BITS = 512
 #: Members and shingles of a region that one task joins; larger regions are divided first.
 REGION_SETS = 2000
@@ -70,8 +71,9 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for own in _sets(batch.column(0)):
-                np.add.at(total, (own % np.uint64(BUCKETS)).astype(np.int64), 1)
+            for at in range(0, batch.num_rows, COUNTED_TEXTS):
+                joined = np.concatenate(list(_sets(batch.column(0).slice(at, COUNTED_TEXTS))))
+                total += np.bincount((joined % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
@@ -121,18 +123,36 @@ def _possible(sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray, b: np.ndar
     return fits
 
 
-def _with_partner(table: pa.Table, percent: int) -> pa.Table:
-    """Members of small regions that may have a partner there."""
+def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
+    """Members of small regions that may have a partner there.
+
+    Those connected by possible links form a region of their own, named after its
+    members, so that regions with equal groups give equal rows.
+    """
     table = table.sort_by("region")
     region, sizes = table.column("region").to_numpy(), table.column("n").to_numpy()
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
     end = np.searchsorted(region, region, side="right")
-    partner, step, open_rows = np.zeros(len(region), bool), 1, np.arange(len(region))
-    while len(open_rows := open_rows[open_rows + step < end[open_rows]]):
-        found = _possible(sizes, sketches, open_rows, open_rows + step, percent)
-        partner[open_rows[found]] = partner[open_rows[found] + step] = True
+    root, step, first = np.arange(len(region)), 1, np.arange(len(region))
+    while len(first := first[first + step < end[first]]):
+        low, high = first, first + step
+        apart = root[low] != root[high]
+        low, high = low[apart], high[apart]
+        found = _possible(sizes, sketches, low, high, percent)
+        for a, b in zip(low[found].tolist(), high[found].tolist(), strict=True):
+            while root[a] != a:
+                a = root[a]
+            while root[b] != b:
+                b = root[b]
+            root[max(a, b)] = min(a, b)
+        while (root[root] != root).any():
+            root = root[root]
         step += 1
-    return table.filter(pa.array(partner)).select(["region", "name"])
+    name = table.column("name").to_numpy()
+    label = np.zeros(len(root), np.uint64)
+    np.bitwise_xor.at(label, root, _mixed(_mixed(name.view(np.uint64) + np.uint64(1))))
+    grouped = np.bincount(root, minlength=len(root))[root] > 1
+    return pa.table({"region": label[root[grouped]].view(np.int64), "name": name[grouped]})
 
 
 class RegionSets:
@@ -288,7 +308,7 @@ class JaccardJoin:
         sketched = self.written(small.join(self.sets.select("name", "n", "sketch"), "name"), "sketched")
         shard = lambda rows, total, size: F.pmod(F.xxhash64("region"), F.lit(-(-total // size) or 1)).alias("shard")
         open_rows = self.written(sketched.groupBy(shard(sketched, sketched.count(), SHARD_ROWS)).applyInArrow(
-            lambda table: _with_partner(table, percent), "region bigint, name bigint"), "open")
+            lambda table: _possible_groups(table, percent), "region bigint, name bigint").distinct(), "open")
         members = self.with_shingles(open_rows, "open")
         total = members.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
         found = members.groupBy(shard(members, int(total), REGION_SHINGLES)).applyInArrow(
