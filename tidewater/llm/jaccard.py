@@ -93,21 +93,31 @@ def first_shingles(own: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
-    """One bit per bucket of shingles: whether their number is odd. Each shingle that two sets do not share flips one bit."""
-    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8))
+    """One bit per bucket of shingles: whether their number is odd. Each shingle that two sets do not share flips one bit.
+
+    Larger sets have more bits, always a power of two; two halves combined bit by bit are the sketch of half the size.
+    """
+    bits = max(SKETCH_BITS, 1 << (len(own) // 2).bit_length())
+    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, bits: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(sketch.reshape(-1, bits // 64), axis=0)
 
 
 def _described(text: Column, common: np.ndarray, percent: int) -> Column:
-    kind = pa.struct([("name", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("first", pa.list_(pa.int64()))])
+    kind = pa.struct([("name", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("long_sketch", pa.binary()), ("first", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("name bigint, n bigint, sketch binary, first array<bigint>")
+    @F.arrow_udf("name bigint, n bigint, sketch binary, long_sketch binary, first array<bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for own in _sets(texts):
             name = int(np.bitwise_xor.reduce(_mixed(_mixed(own))).view(np.int64)) if len(own) else None
             first = first_shingles(own, common, percent).view(np.int64) if len(own) else []
-            rows.append({"name": name, "n": len(own), "sketch": parity_sketch(own).tobytes(), "first": first})
+            sketch = parity_sketch(own)
+            rows.append({"name": name, "n": len(own), "sketch": folded(sketch, SKETCH_BITS).tobytes(),
+                         "long_sketch": sketch.tobytes(), "first": first})
         return pa.array(rows, kind)
 
     return describe(text)
@@ -127,11 +137,13 @@ def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
     """Members of small regions that may have a partner there.
 
     Those connected by possible links form a region of their own, named after its
-    members, so that regions with equal groups give equal rows.
+    members, so that regions with equal groups give equal rows. Sketches are compared
+    at ``bits``, one length for the whole table.
     """
     table = table.sort_by("region")
     region, sizes = table.column("region").to_numpy(), table.column("n").to_numpy()
-    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    bits = table.column("bits")[0].as_py()
+    sketches = np.stack([folded(np.frombuffer(sketch, np.uint64), bits) for sketch in table.column("sketch").to_pylist()])
     end = np.searchsorted(region, region, side="right")
     root, step, first = np.arange(len(region)), 1, np.arange(len(region))
     while len(first := first[first + step < end[first]]):
@@ -226,6 +238,10 @@ def _pivot_distances(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
         )
 
 
+def _shard(total: int, size: int) -> Column:
+    return F.pmod(F.xxhash64("region"), F.lit(-(-total // size) or 1)).alias("shard")
+
+
 class JaccardJoin:
     """The steps of one join over tables written to a folder that all executors share."""
 
@@ -297,6 +313,12 @@ class JaccardJoin:
         pair = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
         return links, self.written(dealt.select(pair.alias("region"), "name"), "blocks")
 
+    def possible_groups(self, rows: DataFrame, name: str) -> DataFrame:
+        rows, percent = self.written(rows, f"{name}-sketches"), self.percent
+        found = rows.groupBy(_shard(rows.count(), SHARD_ROWS), "bits").applyInArrow(
+            lambda table: _possible_groups(table, percent), "region bigint, name bigint")
+        return self.written(found.distinct(), f"{name}-groups")
+
     def links(self) -> DataFrame:
         """Links ``(a, b)`` between sets, enough to connect all that are linked."""
         percent, regions = self.percent, self.regions()
@@ -305,13 +327,16 @@ class JaccardJoin:
         if not large.isEmpty():
             direct, blocks = self.divide(large)
             small = small.union(blocks)
-        sketched = self.written(small.join(self.sets.select("name", "n", "sketch"), "name"), "sketched")
-        shard = lambda rows, total, size: F.pmod(F.xxhash64("region"), F.lit(-(-total // size) or 1)).alias("shard")
-        open_rows = self.written(sketched.groupBy(shard(sketched, sketched.count(), SHARD_ROWS)).applyInArrow(
-            lambda table: _possible_groups(table, percent), "region bigint, name bigint").distinct(), "open")
+        short = small.join(self.sets.select("name", "n", "sketch", F.lit(SKETCH_BITS).alias("bits")), "name")
+        open_rows = self.possible_groups(short, "short")
+        # Long texts need longer sketches. A set just above a length also meets those just below it.
+        bits, smallest = F.length("long_sketch") * 8, F.lit(SKETCH_BITS)
+        lower = F.when((bits > smallest) & (F.col("n") * percent <= 100 * bits), F.array(bits, (bits / 2).cast("int")))
+        long = self.sets.select("name", "n", F.col("long_sketch").alias("sketch"), F.explode(F.coalesce(lower, F.array(bits))).alias("bits"))
+        open_rows = self.possible_groups(open_rows.join(long, "name"), "long")
         members = self.with_shingles(open_rows, "open")
         total = members.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
-        found = members.groupBy(shard(members, int(total), REGION_SHINGLES)).applyInArrow(
+        found = members.groupBy(_shard(int(total), REGION_SHINGLES)).applyInArrow(
             lambda table: _join_regions(table, percent), "a bigint, b bigint")
         return found if direct is None else found.union(direct)
 
