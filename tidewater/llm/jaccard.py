@@ -41,7 +41,9 @@ SKETCH_BITS = 512
 #: Members and shingles of a region that one task joins; larger regions are divided first.
 REGION_SETS = 2000
 REGION_SHINGLES = 4_000_000
-SHARD_ROWS = 50_000
+#: Sketches and shingles that one task holds of small regions, on average.
+SHARD_ROWS = 20_000
+SHARD_SHINGLES = 1_000_000
 PIVOTS = 8
 
 
@@ -336,7 +338,7 @@ class JaccardJoin:
         open_rows = self.possible_groups(open_rows.join(long, "name"), "long")
         members = self.with_shingles(open_rows, "open")
         total = members.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
-        found = members.groupBy(_shard(int(total), REGION_SHINGLES)).applyInArrow(
+        found = members.groupBy(_shard(int(total), SHARD_SHINGLES)).applyInArrow(
             lambda table: _join_regions(table, percent), "a bigint, b bigint")
         return found if direct is None else found.union(direct)
 
