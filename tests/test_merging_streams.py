@@ -13,9 +13,11 @@ from tidewater.plans import loads, streams
 from tidewater.sinks import compaction
 from tidewater.sources.tables import read_record_feed_stream
 from tidewater.streaming import counts as C
+from tidewater.streaming import merge
 from tidewater.streaming.merge import append_each_once, upsert_latest
 from tidewater.workspace import new_run_dir
 
+LATEST = "id BIGINT, seq BIGINT, data STRING, part INT"
 NOON = datetime(2026, 3, 8, 12)
 
 # Made-up deliveries (seq, id, data): copies far apart, a null id, a null payload and a late older record.
@@ -58,11 +60,34 @@ def test_each_message_is_stored_once(spark, deliveries, files):
 
 @pytest.mark.parametrize("files", [1, 2, None])
 def test_table_holds_the_newest_record_of_each_id(spark, deliveries, files):
-    table, checkpoint = loads.new_record_table(spark, "latest", "id BIGINT, seq BIGINT, data STRING"), new_run_dir(spark, "c")
+    table, checkpoint = loads.new_record_table(spark, "latest", LATEST), new_run_dir(spark, "c")
     for _ in range(2):
         feed = read_record_feed_stream(spark, deliveries, files).select("id", "seq", "data")
         upsert_latest(feed, table, checkpoint, "id", "seq")
-    assert {tuple(r) for r in spark.table(table).collect()} == {(7, 6, None), (8, 5, " "), (None, 7, "é")}
+    rows = [tuple(r) for r in spark.table(table).drop("part").collect()]
+    assert sorted(rows, key=str) == sorted([(7, 6, None), (8, 5, " "), (None, 7, "é")], key=str)
+
+
+def test_a_micro_batch_rewrites_only_the_parts_of_newer_records(spark):
+    # Made-up records: a large table, then two newer records, an older one and a copy.
+    table, checkpoint, landing = loads.new_record_table(spark, "latest", LATEST), new_run_dir(spark, "c"), new_run_dir(spark, "feed")
+    schema = "id bigint, seq bigint, data string"
+
+    def load(rows):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        before = set(spark.table(table).inputFiles())
+        feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        upsert_latest(feed, table, checkpoint, "id", "seq")
+        return set(spark.table(table).inputFiles()) - before
+
+    first = spark.range(20_000).selectExpr("id", "id + 10 AS seq", "'old' AS data")
+    assert len(load(first)) == merge.KEY_PARTS
+    later = [(5, 90_000, "new"), (None, 1, "no id"), (6, 3, "late"), (8, 18, "old")]
+    assert 1 <= len(load(spark.createDataFrame(later, schema))) <= 2
+    assert not load(spark.createDataFrame(later, schema))
+    assert spark.table(table).count() == 20_001
+    changed = spark.table(table).where("data <> 'old'").select("id", "seq", "data").collect()
+    assert sorted(map(tuple, changed), key=str) == [(5, 90_000, "new"), (None, 1, "no id")]
 
 
 def test_running_totals_add_up_over_micro_batches(spark, deliveries):

@@ -118,4 +118,34 @@ def test_running_sums_over_a_stream_with_bounded_state(spark):
         C.append_per_record_counts(feed, "k", "seq", ["seq"], table, checkpoint, name="total", value=feed["v"])
     got = {r.seq: r.total for r in spark.table(table).collect()}
     assert got == {s: sum(range(s % 2, s + 1, 2)) for s in range(50)}
-    assert len(C._state_snapshots(spark, f"{checkpoint}-state")) == 2
+    assert C._KeyedTotals(spark, f"{checkpoint}-state", "k").tables(5) == [(n, n) for n in range(5)]
+
+
+def test_small_micro_batches_write_only_their_own_keys(spark, monkeypatch):
+    # Made-up feed: one large file, then 26 that hold ten of its keys each.
+    monkeypatch.setattr(C, "FOLDED", 3)
+    landing, checkpoint = new_run_dir(spark, "feed"), new_run_dir(spark, "checkpoint")
+    table = streams.new_table(spark, "counts", "seq BIGINT, k BIGINT, cnt BIGINT, batch BIGINT", "batch")
+    keys = 20_000
+    rows = lambda at, n: spark.range(at, at + n, numPartitions=1).selectExpr("id AS seq", f"IF(id % {keys} = 7, NULL, id % {keys}) AS k")
+
+    def run():
+        feed = spark.readStream.schema("seq bigint, k bigint").option("maxFilesPerTrigger", "1").parquet(landing)
+        C.append_per_record_counts(feed, "k", "seq", ["seq", "k"], table, checkpoint)
+
+    written = []
+    write = C._KeyedTotals.write
+    monkeypatch.setattr(C._KeyedTotals, "write", lambda self, totals, first, last: (
+        write(self, totals, first, last), written.append((first, last, self._read([(first, last)]).count()))))
+    rows(0, keys).write.mode("append").parquet(landing)
+    run()
+    for batch in range(1, 27):
+        rows(batch * keys, 10).write.mode("append").parquet(landing)
+        if batch in (13, 26):  # the second run goes on where the first one stopped
+            run()
+    own = {first: n for first, last, n in written if first == last}
+    assert own == {0: keys} | dict.fromkeys(range(1, 27), 10)
+    assert [(first, last) for first, last, n in written if n == keys] == [(0, 0), (0, 2), (0, 8)]
+    assert C._KeyedTotals(spark, f"{checkpoint}-state", "k").tables(27)[0] == (0, 8)
+    got = {r.seq: r.cnt for r in spark.table(table).where("seq >= 20000").collect()}
+    assert got == {batch * keys + k: batch + 1 for batch in range(1, 27) for k in range(10)}

@@ -7,13 +7,14 @@
   the input size, so it is safe to broadcast. An item's estimate is the
   minimum over its cells: never below the true count, and above it by at most
   ``eps * N`` with probability ``1 - delta`` (Cormode and Muthukrishnan, 2005).
+* Heavy hitters come from Spark's mergeable frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard error for distinct counts; 5% is five standard errors.
@@ -59,31 +60,20 @@ def count_min_estimates(items: DataFrame, key: str, name: str = "est", eps: floa
     )
 
 
-# Sketch rows used to pick heavy-hitter candidates. Estimates never
-# under-count at any depth, so depth only sets how many light items come
-# along as candidates (to be counted exactly and dropped): two rows keep that
-# to a small fraction while halving the work of building and probing.
-CANDIDATE_DELTA = 0.15
-
-
 def heavy_hitters(items: DataFrame, key: str, name: str = "est", share: float = 0.01,
-                  eps: float = DEFAULT_EPS, delta: float = CANDIDATE_DELTA) -> DataFrame:
-    """Items whose count exceeds ``share`` of all occurrences, with their counts.
+                  eps: float = DEFAULT_EPS) -> DataFrame:
+    """Items whose estimated count exceeds ``share`` of all occurrences, with these estimates.
 
-    Estimates never under-count, so the items that the sketch puts above
-    ``share * N`` include every heavy one; their exact counts decide. The items
-    are read once: the sketch, N and the counts come from one aggregate.
+    Every task sums its items up in a frequent-items summary of a fixed size, and
+    only summaries are shuffled and merged, however many different items there
+    are. An estimate is never below the true count and at most ``eps * N`` above,
+    so every item above the share is reported. Nulls are not counted.
     """
-    counts = item_counts(items, key)
-    depth, width = sketch_shape(eps, delta)
-    sketch = count_min_sketch(counts, key, eps, delta)
-    least = F.lit(share) * F.sum(F.when(F.col("r") == 0, F.col("c"))).over(Window.partitionBy(F.lit(0)))
-    heavy_cells = sketch.withColumn("_least", least).where(F.col("c") > F.col("_least"))
-    return (
-        _cells(counts, key, depth, width)
-        .join(F.broadcast(heavy_cells), ["r", "b"])
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max("n").alias(name), F.max("_least").alias("_least"))
-        .where((F.col("_rows") == depth) & (F.col(name) > F.col("_least")))
-        .select(key, name)
+    # The summary errs by at most 3.5 / size. Fewer than 1 / share items can be above the share.
+    tracked, most = math.ceil(3.5 / eps), math.ceil(2 / share)
+    summary = items.agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked)).alias("top"), F.count(key).alias("n")
+    )
+    return summary.select("n", F.inline("top")).where(F.col("count") > F.lit(share) * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").alias(name)
     )

@@ -216,10 +216,10 @@ def ingest_each_message_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_latest_record(spark: SparkSession, folder: str) -> DataFrame:
     """A table with the newest record of every id, updated after every micro-batch of the feed."""
-    name = new_record_table(spark, "latest", "id BIGINT, seq BIGINT, data STRING")
+    name = new_record_table(spark, "latest", "id BIGINT, seq BIGINT, data STRING, part INT")
     feed = _record_stream(spark, folder).select("id", "seq", "data")
     upsert_latest(feed, name, new_run_dir(spark, "checkpoint"), key="id", version="seq")
-    return spark.table(name)
+    return spark.table(name).drop("part")
 
 
 def compact_streamed_table(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -287,9 +287,10 @@ def word_count_print_updates(spark: SparkSession, folder: str) -> DataFrame:
 def new_record_table(spark: SparkSession, label: str, columns: str = "id BIGINT, data STRING") -> str:
     """An empty destination table in a fresh path warehouse; returns its name.
 
-    A final ``load_id`` column, when given, is the table's partition column.
+    A final ``load_id`` or ``part`` column, when given, is the table's partition column.
     """
-    partitioned_by = "load_id" if columns.rstrip().lower().endswith("load_id string") else None
+    last = columns.rsplit(",", 1)[-1].split()[0]
+    partitioned_by = last if last in ("load_id", "part") else None
     return _new_path_table(spark, label, columns, partitioned_by=partitioned_by)[0]
 
 

@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sinks.compaction import replace_contents
 from tidewater.streaming.append import checkpoint_run_id, overwrite_load, run_to_completion
-from tidewater.workspace import remove_run_dir
+from tidewater.workspace import new_run_dir, remove_run_dir
 
 
 def append_each_once(df: DataFrame, table: str, checkpoint: str, key: str) -> None:
@@ -37,28 +36,62 @@ def append_each_once(df: DataFrame, table: str, checkpoint: str, key: str) -> No
     df.sparkSession.catalog.refreshTable(table)
 
 
-def upsert_latest(df: DataFrame, table: str, checkpoint: str, key: str, version: str) -> None:
+#: Parts of a keyed table; a micro-batch rewrites those that hold its keys.
+KEY_PARTS = 64
+
+
+def upsert_latest(df: DataFrame, table: str, checkpoint: str, key: str, version: str, parts: int = KEY_PARTS) -> None:
     """Keep the row with the largest ``version`` of every ``key`` in a table.
 
-    A null key is a key of its own; rows with equal key and version are copies.
-    Each micro-batch is merged with the table into a new folder, which the
-    table then points to, so readers see the table before or after a
-    micro-batch and a replayed one changes nothing. Every micro-batch rewrites
-    the table: few large ones are cheaper than many small ones. Folders that this run made
-    are removed once two newer ones exist.
+    ``table`` ends in a ``part INT`` partition column, which holds a hash of the key
+    modulo ``parts``; the number must stay the same for one table. A null key is a key
+    of its own; rows with equal key and version are copies.
+
+    Of each micro-batch only rows newer than the stored ones count, and only the parts
+    that these belong to are merged. They are written to a new folder before the
+    catalog points the parts there, so a reader sees each part before or after the merge,
+    and a failed micro-batch can be replayed at any point. Folders of which this run
+    replaced all parts are removed once a later micro-batch is done.
     """
-    made: list[str] = []
+    made: dict[str, set[int]] = {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.catalog.refreshTable(table)
         stored = spark.table(table)
-        rest = [c for c in stored.columns if c not in (key, version)]
-        rows = stored.unionByName(batch.select(stored.columns))
-        newest = rows.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_row"))
-        made.append(replace_contents(newest.select(key, "_row.*").select(stored.columns), table))
-        while len(made) > 2:
-            remove_run_dir(spark, made.pop(0))
+        rest = [c for c in stored.columns if c not in (key, version, "part")]
+        newest = lambda rows: rows.groupBy("part", key).agg(F.max(F.struct(version, *rest)).alias("_row"))
+        part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+        new = newest(batch.withColumn("part", part)).select("part", key, "_row.*").persist()
+        try:
+            touched = [r.part for r in new.select("part").distinct().collect()]  # at most ``parts`` numbers
+            known = stored.where(F.col("part").isin(touched)).select(F.struct(key).alias("_key"), F.col(version).alias("_stored"))
+            newer = new.withColumn("_key", F.struct(key)).join(known, "_key", "left").where(
+                F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
+            touched = [r.part for r in newer.select("part").distinct().collect()]
+            if not touched:
+                return
+            rows = stored.where(F.col("part").isin(touched)).unionByName(new.where(F.col("part").isin(touched)))
+            folder = new_run_dir(spark, "parts")
+            merged = newest(rows).select(key, "_row.*", "part").select(stored.columns)
+            merged.repartition("part").write.partitionBy("part").parquet(folder)
+        finally:
+            new.unpersist()
+        listed = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        place = {f"part={number}": f"PARTITION (part = {number})" for number in touched}
+        added = " ".join(f"{spec} LOCATION '{folder}/{name}'" for name, spec in place.items() if name not in listed)
+        if added:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        for name in place.keys() & listed:
+            spark.sql(f"ALTER TABLE {table} {place[name]} SET LOCATION '{folder}/{name}'")
+        spark.catalog.refreshTable(table)
+        unused = [path for path, own in made.items() if not own]
+        for own in made.values():
+            own.difference_update(touched)
+        made[folder] = set(touched)
+        for path in unused:
+            remove_run_dir(spark, path)
+            del made[path]
 
     run_to_completion(df.writeStream.foreachBatch(write_batch), checkpoint)
     df.sparkSession.catalog.refreshTable(table)
