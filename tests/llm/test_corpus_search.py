@@ -182,3 +182,59 @@ def test_vantage_tree_links_connect_all_close_pairs(depth):
         links += zip(*vantage.shard_links(prints[index[own & home]], prints[index[own & ~home]], 3), strict=True)
     assert all((int(a) ^ int(b)).bit_count() <= 3 for a, b in links)
     assert groups(links) == groups((a, b) for a in prints for b in prints[np.bitwise_count(prints ^ a) <= 3])
+
+
+def _invented_prints(kind, n, rng):
+    """Fingerprints at random, or in clusters that share most of their bits."""
+    if kind == "random":
+        return np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+    centres = rng.integers(0, 2**63, max(1, n // 2000), dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (6, n), dtype=np.uint64))
+    return np.unique(centres[rng.integers(0, len(centres), n)] ^ flips)
+
+
+@pytest.mark.parametrize("kind", ["random", "clustered"])
+def test_groups_of_fingerprints_stay_small(kind):
+    largest, visits = [], []
+    for n in (20_000, 200_000):
+        prints = _invented_prints(kind, n, np.random.default_rng(1))
+        keys, _ = vantage.group_keys(prints, 3, np.zeros(0, np.uint64))
+        values, sizes = np.unique(keys, return_counts=True)
+        divided, _ = vantage.group_keys(prints, 3, values[sizes > 300])
+        largest.append(np.unique(divided, return_counts=True)[1].max())
+        visits.append((len(keys) / len(prints), len(divided) / len(prints)))
+    assert all(once == 4 and twice <= 16 for once, twice in visits)
+    assert max(largest) < 1500  # ten times the fingerprints, groups of the same size
+
+
+@pytest.mark.parametrize("kind", ["random", "clustered"])
+@pytest.mark.parametrize("limits", [(20_000, 400), (50, 20)], ids=["whole groups", "divided groups and trees"])
+def test_near_fingerprints_are_connected(spark, monkeypatch, kind, limits):
+    monkeypatch.setattr(vantage, "LARGE_GROUP", limits[0])
+    monkeypatch.setattr(vantage, "LEAF", 10)
+    rng = np.random.default_rng(3)
+    prints = _invented_prints(kind, 1500, rng)
+    prints = np.unique(np.concatenate([prints, prints[:300] ^ np.uint64(1 << 63), prints[:300] ^ np.uint64(0x10001), prints[:99] ^ np.uint64(7)]))
+    keys = vantage.group_keys(prints, 3, np.zeros(0, np.uint64))[0]
+    monkeypatch.setattr(vantage, "TREE_GROUP", limits[1])
+    values, sizes = np.unique(keys, return_counts=True)
+    found = vantage.group_links(*vantage.group_keys(prints, 3, values[sizes > limits[0]]), 3)
+    a, b = (side.tolist() for side in found)
+    assert all((x ^ y).bit_count() <= 3 for x, y in zip(a, b))
+
+    def roots(pairs):
+        first = {p: p for p in prints.tolist()}
+
+        def root(p):
+            while first[p] != p:
+                first[p] = first[first[p]]
+                p = first[p]
+            return p
+
+        for x, y in pairs:
+            x, y = root(x), root(y)
+            first[max(x, y)] = min(x, y)
+        return [root(p) for p in first]
+
+    near = [(x, y) for x in prints.tolist() for y in prints[np.bitwise_count(prints ^ np.uint64(x)) <= 3].tolist()]
+    assert roots(zip(a, b)) == roots(near)

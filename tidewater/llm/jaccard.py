@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.anchors import FOLD, MIX
 from tidewater.llm.components import connected_components
+from tidewater.llm.grouping import connect_groups
 from tidewater.llm.repeats import text_words
 from tidewater.llm.words import whole_text
 from tidewater.workspace import new_run_dir
@@ -147,21 +148,7 @@ def _possible_groups(table: pa.Table, percent: int) -> pa.Table:
     bits = table.column("bits")[0].as_py()
     sketches = np.stack([folded(np.frombuffer(sketch, np.uint64), bits) for sketch in table.column("sketch").to_pylist()])
     end = np.searchsorted(region, region, side="right")
-    root, step, first = np.arange(len(region)), 1, np.arange(len(region))
-    while len(first := first[first + step < end[first]]):
-        low, high = first, first + step
-        apart = root[low] != root[high]
-        low, high = low[apart], high[apart]
-        found = _possible(sizes, sketches, low, high, percent)
-        for a, b in zip(low[found].tolist(), high[found].tolist(), strict=True):
-            while root[a] != a:
-                a = root[a]
-            while root[b] != b:
-                b = root[b]
-            root[max(a, b)] = min(a, b)
-        while (root[root] != root).any():
-            root = root[root]
-        step += 1
+    root, _ = connect_groups(end, lambda a, b: _possible(sizes, sketches, a, b, percent))
     name = table.column("name").to_numpy()
     label = np.zeros(len(root), np.uint64)
     np.bitwise_xor.at(label, root, _mixed(_mixed(name.view(np.uint64) + np.uint64(1))))

@@ -1,9 +1,14 @@
 """Pairs of 64-bit fingerprints within a small Hamming distance.
 
-A vantage-point tree splits the fingerprints into shards: each node holds one
-fingerprint and a radius, and sends what lies within the radius to one side.
-The top of the tree is fitted on a bounded sample; every fingerprint then has
-one home shard. By the triangle inequality a partner can only lie across a
+Two fingerprints that differ in at most three bits agree in at least one of four
+pieces, so every fingerprint is sent to four groups, one per piece and value, and
+groups shrink as pieces have more values than there are fingerprints in a task. A
+group that is still large is divided once more in the same way, by pieces
+of the remaining bits.
+
+Inside a group of some size, a vantage-point tree splits the fingerprints into shards:
+each node holds one fingerprint and a radius, and sends what lies within the radius
+to one side. By the triangle inequality a partner can only lie across a
 node's boundary if the distance to the vantage point is within the maximum
 distance of the radius, so only fingerprints in that band also visit the other
 side, and a pair is looked for from one of its two sides only. In a shard, a
@@ -20,9 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Fingerprints that the top of the tree is fitted on.
-SAMPLE_ROWS = 20_000
-MAX_DEPTH = 12
+from tidewater.llm.grouping import connect_groups
+
+#: Fingerprints of one group from which on it is divided by the remaining bits.
+LARGE_GROUP = 20_000
+#: Fingerprints of one group from which on a tree is built, and of one leaf of the tree, on average.
+TREE_GROUP = 400
+LEAF = 200
+#: Fingerprints that one task compares, on average, all groups together.
+TASK_ROWS = 200_000
 BLOCK_CELLS = 4_000_000
 
 
@@ -106,31 +117,77 @@ def shard_links(home: np.ndarray, guests: np.ndarray, reach: int) -> tuple[np.nd
     return (np.concatenate(sources), np.concatenate(targets)) if sources else (left, left)
 
 
+def piece_keys(prints: np.ndarray, pieces: int, bits: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every piece of the lowest ``bits``: its number and value as one key, and the remaining bits."""
+    width = -(-bits // pieces)
+    for piece, low in enumerate(range(0, bits, width)):
+        high = min(bits, low + width)
+        value = (prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
+        above = prints >> np.uint64(high) << np.uint64(low) if high < bits else np.uint64(0)
+        yield value | np.uint64(piece << width), above | (prints & np.uint64((1 << low) - 1))
+
+
+def group_keys(prints: np.ndarray, reach: int, large: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, fingerprint) for every group to visit, given the keys of the large groups."""
+    pieces, keys, visitors = reach + 1, [], []
+    width = -(-64 // pieces)
+    for key, rest in piece_keys(prints, pieces):
+        divided = np.isin(key, large)
+        keys.append(key[~divided])
+        visitors.append(prints[~divided])
+        for inner, _ in piece_keys(rest[divided], pieces, 64 - width):
+            # The first key takes the upper half; 1 tells it from the undivided groups.
+            keys.append(((key[divided] << np.uint64(1)) | np.uint64(1)) << np.uint64(32) | inner)
+            visitors.append(prints[divided])
+    return np.concatenate(keys), np.concatenate(visitors)
+
+
+def tree_links(prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within one group, through a vantage-point tree of its own."""
+    points, radii = fit_tree(prints, max(0, round(math.log2(len(prints) / LEAF))))
+    index, shard, home = route(prints, points, radii, reach)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order])) + 1
+    found = [shard_links(prints[index[own[home[own]]]], prints[index[own[~home[own]]]], reach) for own in np.split(order, cuts)]
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
+def group_links(keys: np.ndarray, prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all fingerprints of each group joined by steps of at most ``reach`` bits."""
+    order = np.lexsort((prints, keys))
+    keys, prints = keys[order], prints[order]
+    start, end = np.searchsorted(keys, keys), np.searchsorted(keys, keys, side="right")
+    _, links = connect_groups(np.where(end - start < TREE_GROUP, end, 0), lambda a, b: distance(prints[a], prints[b]) <= reach)
+    found = [(prints[links[:, 0]], prints[links[:, 1]])]
+    large = np.flatnonzero((end - start >= TREE_GROUP) & (start == np.arange(len(keys))))
+    rng = np.random.default_rng(len(keys))
+    found += [tree_links(rng.permutation(prints[at : end[at]]), reach) for at in large.tolist()]
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
 def near_links(prints: DataFrame, reach: int, name: str = "fingerprint") -> DataFrame:
-    """Links ``(a, b)`` between distinct fingerprints that connect all pairs within ``reach`` bits.
+    """Links ``(a, b)`` between distinct fingerprints that connect all pairs within ``reach`` (at most 3) bits.
 
-    ``prints`` has one row per distinct fingerprint, a bigint. The number of
-    shards follows the square root of the rows.
+    ``prints`` has one row per distinct fingerprint, a bigint. Each visits four
+    groups, or up to 16 where these are large, however many fingerprints there are.
     """
-    n = prints.count()
-    depth = min(MAX_DEPTH, max(0, round(math.log2(max(1.0, math.sqrt(n) / 8)))))
-    part = prints.where(F.pmod(F.xxhash64(name), F.lit(max(1, n // SAMPLE_ROWS))) == 0).limit(2 * SAMPLE_ROWS)
-    sample = np.array(sorted(r[0] for r in part.collect()), np.int64).view(np.uint64)
-    points, radii = fit_tree(np.random.default_rng(n).permutation(sample), depth)
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            index, shard, home = route(own, points, radii, reach)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shard), pa.array(own[index].view(np.int64)), pa.array(home)], names=["shard", "print", "home"]
-            )
+
+    def visits(large: np.ndarray) -> DataFrame:
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+                columns = group_keys(own, reach, large)
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["key", "print"])
+
+        return prints.select(name).mapInArrow(visit, "key bigint, print bigint")
 
     def link(table: pa.Table) -> pa.Table:
-        own = table.column("print").to_numpy().view(np.uint64)
-        home = table.column("home").to_numpy()
-        a, b = shard_links(own[home], own[~home], reach)
+        a, b = group_links(*(table.column(n).to_numpy().view(np.uint64) for n in ("key", "print")), reach)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    visits = prints.select(name).mapInArrow(visit, "shard bigint, print bigint, home boolean")
-    return visits.groupBy("shard").applyInArrow(link, "a bigint, b bigint")
+    # A piece has 65,536 values, so there are at most 262,144 keys to count.
+    sizes = visits(np.zeros(0, np.uint64)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") > LARGE_GROUP).select("key").toArrow().column("key").to_numpy().view(np.uint64)
+    tasks = -(-prints.count() * (reach + 1) // TASK_ROWS) or 1
+    return visits(np.sort(large)).groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")).applyInArrow(
+        link, "a bigint, b bigint")
