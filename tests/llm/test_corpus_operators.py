@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import types
 
 import pytest
 import xxhash
@@ -104,6 +105,20 @@ def test_spliced_chunks_equal_encoding_in_one_piece(vocabulary, chunk, overlap):
         assert tokens.encode_document(bpe, long, chunk, overlap).tolist() == library.encode(long).ids
 
 
+def test_texts_beyond_one_chunk_take_little_longer_than_one_piece(vocabulary):
+    bpe, library, rng = tokens.load_vocabulary(vocabulary), Tokenizer.from_file(vocabulary), random.Random(2)
+    n = 5 * tokens.CHUNK_CHARS
+    # Invented long texts: Chinese with and without punctuation, one run of letters, and blanks.
+    chinese = "".join(rng.choice("的一是在不了有和人这中大为上个国") + "，" * (rng.random() < 0.1) for _ in range(n))
+    texts = [chinese, chinese.replace("，", ""), "".join(rng.choices("abcdefgh", k=n)), "a b" + " " * n + "c", " " * n]
+    for text in texts:
+        encoded = []
+        counted = lambda own: encoded.append(len(own)) or tokens.ByteBpe.encode(bpe, own)
+        spy = types.SimpleNamespace(encode=counted, byte_lengths=bpe.byte_lengths, longest_special=bpe.longest_special)
+        assert tokens.encode_document(spy, text).tolist() == library.encode(text).ids
+        assert sum(encoded) <= 3 * len(text)
+
+
 def test_packing_places_every_token_once(docs, empty, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     wanted = collections.Counter(

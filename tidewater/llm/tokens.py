@@ -7,10 +7,11 @@ times faster; strings of special tokens inside a text become those tokens, as
 
 A huge document is never encoded in one piece. It is cut into overlapping
 chunks; each chunk is encoded with byte offsets, and neighbours are spliced at
-a boundary that both share and that no context can move: a single space
-between two ASCII letters or digits always starts a new piece of the split
-pattern. Where an overlap holds no such boundary it is doubled, at most until
-it covers the whole earlier chunk, and the two are then encoded as one.
+a boundary that both share and that no context can move. The split pattern always
+ends a piece where letters, digits or other signs end, in every script; only an
+apostrophe may stay with the letters after it. An overlap is widened until it holds such
+a boundary. A chunk without one, such as an endless run of letters, is encoded
+again together with three times as much text, so the time grows with the length.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ OVERLAP_CHARS = 256
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The encoder's pattern search fails on very long white space, so such a run is encoded as the one piece that it is.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
 
 def _byte_of_letter() -> dict[str, int]:
     """Printable letter that stands for each byte in the vocabulary file."""
@@ -63,12 +68,22 @@ class ByteBpe:
         if order != sorted(order):
             raise ValueError(f"{path}: token ids do not follow the order of merges")
         self._bpe = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.longest_special = max(map(len, special), default=0)
         self.byte_lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
         for table in (ranks, {s.encode(): i for s, i in special.items()}):
             for token, i in table.items():
                 self.byte_lengths[i] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
+        done, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # Only the last blank of a run can belong to the next piece.
+            end = run.end() - (run.end() < len(text))
+            done += [self._encode(text[at : run.start()]), np.array(self._bpe._encode_single_piece(text[run.start() : end]), np.uint32)]
+            at = end
+        return np.concatenate([*done, self._encode(text[at:])]) if done else self._encode(text)
+
+    def _encode(self, text: str) -> np.ndarray:
         return self._bpe.encode_to_numpy(text, allowed_special="all")
 
 
@@ -78,17 +93,24 @@ def load_vocabulary(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _splice_point(bpe: ByteBpe, left: np.ndarray, right: np.ndarray, shared: bytes):
-    """(tokens of left kept, tokens of right skipped, byte offset) of a stable common boundary."""
-    left_starts = np.cumsum(bpe.byte_lengths[left[::-1]])[::-1]  # bytes from each token's start to the end
+#: Where a piece of the split pattern ends whatever comes before or after, searched from the end.
+PIECE_END = regex.compile(
+    r"(?r)(?<=\p{L})(?=[^\p{L}])|(?<=\p{N})(?=[^\p{N}])|(?<=[^\p{White_Space}\p{L}\p{N}'])(?=[\p{White_Space}\p{L}\p{N}])"
+)
+
+
+def _splice_point(bpe: ByteBpe, left: np.ndarray, right: np.ndarray, text: str, begin: int, end: int):
+    """(tokens of left kept, tokens of right skipped, position) of the last stable boundary that both share."""
+    from_end = np.cumsum(bpe.byte_lengths[left[::-1]])  # bytes from each token's start to the end, last token first
+    total = len(text[begin:end].encode("utf-8"))
     right_starts = np.cumsum(bpe.byte_lengths[right]) - bpe.byte_lengths[right]
-    common = np.intersect1d(len(shared) - left_starts, right_starts)
-    for at in common[::-1].tolist():
-        if 0 < at < len(shared) - 1 and shared[at : at + 1] == b" ":
-            around = shared[at - 1 : at] + shared[at + 1 : at + 2]
-            if around.isalnum():
-                kept = int(np.searchsorted(-left_starts, at - len(shared)))
-                return kept, int(np.searchsorted(right_starts, at)), at
+    # A special token's string that reaches over the boundary is seen whole from the right.
+    for found in PIECE_END.finditer(text, begin + max(1, bpe.longest_special), end):
+        at = found.start()
+        behind = len(text[at:end].encode("utf-8"))
+        dropped, skipped = int(np.searchsorted(from_end, behind)), int(np.searchsorted(right_starts, total - behind))
+        if behind in from_end[dropped : dropped + 1] and total - behind in right_starts[skipped : skipped + 1]:
+            return len(left) - 1 - dropped, skipped, at
     return None
 
 
@@ -102,18 +124,20 @@ def encode_document(
     start, end = 0, chunk
     left = bpe.encode(text[start:end])
     while end < len(text):
-        stop, width = min(len(text), end + chunk), overlap
+        boundary = PIECE_END.search(text, start + 1, end)
+        width = end - boundary.start() + max(overlap, bpe.longest_special) if boundary else end - start
         while True:
             begin = max(start, end - width)
+            # What nothing divides is joined with three times as much text.
+            stop = min(len(text), end + (chunk if begin > start else max(chunk, 3 * (end - start))))
             right = bpe.encode(text[begin:stop])
             if begin == start:  # the overlap covers the earlier chunk: nothing to splice
                 left = right
                 break
-            shared = text[begin:end].encode("utf-8")
-            if found := _splice_point(bpe, left, right, shared):
+            if found := _splice_point(bpe, left, right, text, begin, end):
                 kept, skipped, at = found
                 done.append(left[:kept])
-                left, start = right[skipped:], begin + len(shared[:at].decode("utf-8"))
+                left, start = right[skipped:], at
                 break
             width *= 2
         end = stop
