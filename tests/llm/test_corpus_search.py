@@ -109,6 +109,33 @@ def test_exact_spans_follow_the_formats(spark):
     assert private_data.find_private_data(docs.limit(0)).count() == 0
 
 
+def test_addresses_with_very_many_labels(spark):
+    # An invented address whose domain has 200,000 parts.
+    long = "a@b" + ".c" * 200_000
+    docs = spark.createDataFrame([(f"x {long} y",)], "text string")
+    (found,) = private_data.find_private_data(docs).collect()
+    assert [(s.start, s.end, s.kind) for s in found.exact] == [(2, 2 + len(long), "email")]
+
+
+def test_trees_find_broken_formats_in_held_out_documents(spark, data_dir):
+    docs = jobs.documents(spark, os.path.join(data_dir, "sf0.1")).select("doc_id", "text").repartition(4, "doc_id")
+    selection = private_data.fit_selection(docs.where("doc_id % 2 = 0"))
+    # Addresses without the last dot and phone numbers without the plus: no exact format matches them.
+    broken = F.regexp_replace(F.regexp_replace("text", r"(@[A-Za-z0-9-]+)\.([A-Za-z]+)(?![.A-Za-z0-9])", "$1$2"), r"\+(?=[0-9][ ().0-9-]{8,})", "")
+    held_out = docs.where("doc_id % 2 = 1")
+    counted = lambda rows, name: private_data.find_private_data(rows, selection=selection).select(
+        "doc_id", F.size("exact").alias(f"exact_{name}"), (F.size("spans") - F.size("exact")).alias(f"added_{name}"))
+    both = counted(held_out, "whole").join(counted(held_out.withColumn("text", broken), "broken"), "doc_id")
+    hidden = F.col("exact_whole") - F.col("exact_broken")
+    n_hidden, n_found, n_added = both.select(F.sum(hidden), F.sum(F.least(hidden, "added_broken")), F.sum("added_broken")).first()
+    assert n_hidden > 50 and n_found >= 0.9 * n_hidden and n_found >= 0.9 * n_added
+
+    # Invented addresses that go on before and after their exact part.
+    odd = spark.createDataFrame([("Write to müller@example.org.",), ("mail jo@example.orgé, now",)], "text string")
+    clean = private_data.find_private_data(odd, selection=selection).select(spans.redact(F.col("text"), F.col("spans"))).collect()
+    assert [r[0] for r in clean] == ["Write to <email>.", "mail <email>, now"]
+
+
 def test_secret_filter_on_held_out_documents(spark, data_dir):
     docs = jobs.documents(spark, os.path.join(data_dir, "sf0.1")).repartition(4, "doc_id")
     labelled = secrets.sample_findings(docs.where("doc_id % 2 = 0")).withColumn(

@@ -4,8 +4,10 @@ Four kinds have an exact format with a check: e-mail addresses, IP addresses,
 payment cards and phone numbers. Two wide patterns also propose every span that
 looks like an address or a long number, overlapping the others. Gradient-boosted
 trees score these by their format and the words around them; those above a
-calibrated threshold are added. The trees learn from the corpus itself: on a
-bounded sample, proposals that hold an exact span are the positive examples.
+calibrated threshold are added: broken formats, and addresses that go on
+beyond their exact part. The trees learn from the corpus itself, on a bounded
+sample. Proposals that hold an exact span are the positive examples, once as they
+are and once with their format broken, so that the trees must recognise them by the rest.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.spans import chars_of, match_spans
 from tidewater.llm.trees import TRAINING_ROWS, TreeScore, fit_trees
-from tidewater.llm.words import let, whole_text
+from tidewater.llm.words import let, unused_name, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -26,12 +28,14 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-ADDRESS_LIKE = r"(?<![^\s@<>\"(),;])[^\s@<>\"(),;]++@[^\s@<>\"(),;]++"
+ADDRESS_LIKE = r"(?<![^\s@<>\"(),;])[^\s@<>\"(),;]++@[^\s@<>\"(),;]*[\p{L}\p{N}]"
 NUMBER_LIKE = r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])"
 
 CONTEXT = r"(?i)\b(?:mail|contact|write|phone|tel|call|mobile|fax|card|visa|account|server|host|address|from|by)\W*$"
 FEATURES = ("length", "digits", "letters", "separators", "dots", "plus", "at", "joined_before", "joined_after", "named")
 MIN_PRECISION = 0.95
+#: Without these characters no exact format but that of a card is left.
+FORMAT_SIGNS = r"^\+|\.(?=[^.]*$)"
 
 
 def _digits(value: Column) -> Column:
@@ -74,17 +78,25 @@ def exact_spans(texts: Column) -> Column:
 
 
 def _proposals(texts: Column, exact: Column) -> Column:
-    """Wide matches with the features of their format and surroundings."""
+    """Wide matches with the features of their format and surroundings, and those of their broken format."""
 
     def described(s: Column) -> Column:
-        value = s["value"]
+        return F.struct(
+            s["start"].alias("start"), s["end"].alias("end"),
+            F.exists(exact, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])).alias("known"),
+            # Longer than the exact address that it holds.
+            (F.contains(s["value"], F.lit("@")) & F.exists(exact, lambda e: (
+                (e["kind"] == "email") & (e["start"] >= s["start"]) & (e["end"] <= s["end"])
+                & (e["end"] - e["start"] < s["end"] - s["start"])))).alias("wider"),
+            features(s, s["value"]).alias("as_is"), features(s, F.regexp_replace(s["value"], FORMAT_SIGNS, "")).alias("broken"),
+        )
+
+    def features(s: Column, value: Column) -> Column:
         digits, at = chars_of(value, "0-9"), F.contains(value, F.lit("@"))
         kind = F.when(at, "email").when(chars_of(value, ".") == 3, "ip").when(digits >= 12, "card").otherwise("phone")
         flag = lambda condition: condition.cast("int")
         return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"),
-            F.exists(exact, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])).alias("known"),
-            F.length(value).alias("length"), digits.alias("digits"), chars_of(value, "A-Za-z").alias("letters"),
+            kind.alias("kind"), F.length(value).alias("length"), digits.alias("digits"), chars_of(value, "A-Za-z").alias("letters"),
             chars_of(value, r" ()\-").alias("separators"), chars_of(value, ".").alias("dots"),
             flag(F.startswith(value, F.lit("+"))).alias("plus"), flag(at).alias("at"),
             flag(F.rlike(s["before"], F.lit(r"\S$"))).alias("joined_before"),
@@ -95,10 +107,10 @@ def _proposals(texts: Column, exact: Column) -> Column:
     return F.transform(F.concat(match_spans(texts["address"], ADDRESS_LIKE), match_spans(texts["number"], NUMBER_LIKE)), described)
 
 
-def _with_proposals(docs: DataFrame, text: str) -> DataFrame:
+def _with_proposals(docs: DataFrame, text: str, name: str) -> DataFrame:
     found = let(_texts_with(whole_text(text)), lambda texts: let(exact_spans(texts), lambda exact: F.struct(
         exact.alias("exact"), _proposals(texts, exact).alias("proposed"))))
-    return docs.withColumn("_found", found)
+    return docs.withColumn(name, found)
 
 
 def fit_selection(docs: DataFrame, text: str = "text") -> TreeScore | None:
@@ -109,8 +121,9 @@ def fit_selection(docs: DataFrame, text: str = "text") -> TreeScore | None:
     """
     share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
     sample = docs.select(text).sample(fraction=share, seed=1)
-    rows = _with_proposals(sample, text).select(F.explode("_found.proposed").alias("p"))
-    labelled = rows.select(*[F.col(f"p.{f}") for f in FEATURES], F.col("p.known").cast("double").alias("label"))
+    rows = _with_proposals(sample, text, "found").select(F.explode("found.proposed").alias("p"))
+    forms = F.when(F.col("p.known"), F.array("p.as_is", "p.broken")).otherwise(F.array("p.as_is"))
+    labelled = rows.select(F.col("p.known").cast("double").alias("label"), F.explode(forms).alias("f")).select("f.*", "label")
     return fit_trees(labelled, FEATURES, GBTClassifier(maxIter=10, maxDepth=3, seed=1), MIN_PRECISION)
 
 
@@ -119,19 +132,21 @@ def find_private_data(docs: DataFrame, text: str = "text", selection: TreeScore
 
     Both are arrays of ``start, rank, end, kind`` ordered by start and kind.
     ``exact`` holds the spans with an exact format; ``spans`` also those that the
-    trees select and that overlap none of them. ``selection`` is fitted on
-    ``docs`` unless it is given. A null text has no spans; repeated rows and all
-    other columns are kept. No row moves between partitions.
+    trees select and that overlap none of them, or that hold a whole address and
+    more. ``selection`` is fitted on ``docs`` unless it is given. A null text has no
+    spans; repeated rows and all other columns are kept. No row moves between
+    partitions.
     """
     selection = selection or fit_selection(docs, text)
-    found = _with_proposals(docs, text)
+    name = unused_name(docs, "found")
+    found = _with_proposals(docs, text, name)
     if selection is None:
-        added = F.filter("_found.exact", lambda s: F.lit(False))
+        added = F.filter(f"{name}.exact", lambda s: F.lit(False))
     else:
-        chosen = F.filter("_found.proposed", lambda p: ~p["known"] & selection.selects(lambda f: p[f]))
+        chosen = F.filter(f"{name}.proposed", lambda p: (~p["known"] | p["wider"]) & selection.selects(lambda f: p["as_is"][f]))
         rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int") - 1
         added = F.transform(chosen, lambda p: F.struct(
-            p["start"].alias("start"), rank(p["kind"]).alias("rank"), p["end"].alias("end"), p["kind"].alias("kind")))
+            p["start"].alias("start"), rank(p["as_is"]["kind"]).alias("rank"), p["end"].alias("end"), p["as_is"]["kind"].alias("kind")))
     return found.withColumns({
-        "exact": F.col("_found.exact"), "spans": F.array_sort(F.concat("_found.exact", added))
-    }).drop("_found")
+        "exact": F.col(f"{name}.exact"), "spans": F.array_sort(F.concat(f"{name}.exact", added))
+    }).drop(name)
