@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import jobs
-from tidewater.workspace import new_run_dir
+from tidewater.workspace import new_run_dir, shared_root
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -45,3 +45,11 @@ def test_empty_table_goes_through(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_only_the_result_is_left_on_disk(spark, data_dir):
+    root = f"{shared_root(spark).removeprefix('file:')}/tidewater"
+    left = lambda: set(os.listdir(root)) if os.path.isdir(root) else set()
+    before = left()
+    pieces = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(left() - before) == 1 and pieces.count() > 0
