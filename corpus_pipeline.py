@@ -18,7 +18,7 @@ from tidewater.llm.quality import passes, quality_ledger
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.spans import redact
 from tidewater.llm.words import whole_text
-from tidewater.workspace import new_run_dir
+from tidewater.workspace import intermediate_run_dirs, new_run_dir, remove_run_dir
 
 
 def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass every quality rule."""
+    """Documents that pass every quality rule; null and empty texts have too few words, repeated rows are judged alike."""
     return quality_ledger(docs).where(passes(2)).select(docs.columns)
 
 
@@ -47,21 +47,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, personal data replaced by its kind."""
+    """All documents, repeated rows too, personal data replaced by its kind; a null text stays null."""
     found = find_private_data(docs)
     redacted = F.when(F.col("text").isNotNull(), redact(whole_text("text"), F.col("spans")))
     return _as_documents(found.withColumn("text", redacted), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated, or left out, so that their sources meet the target weights."""
+    """Documents repeated, or left out, so that their sources meet the target weights.
+
+    Null and empty texts stay once; a null source is one source; repeated rows are documents of their own.
+    """
     mixed = mix_sources(docs, jobs.MIX_SHARE, jobs.MIX_EPOCHS, jobs.MIX_WEIGHTS, keep_rows=True)
     rows = mixed.select("row.*", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     return _as_documents(repeat_documents(rows, F.col("_taken"), F.col("_size")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents with their token ids and their places in training sequences."""
+    """Pieces of documents with their token ids and their places in training sequences.
+
+    A null or empty text is one end token; repeated rows are packed separately.
+    """
     return pack_documents(docs, jobs.vocabulary_file())
 
 
@@ -75,9 +81,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all stages over the ``documents`` table of a folder."""
-    docs, out = jobs.documents(spark, folder), new_run_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
+    """Run all stages over the ``documents`` table of a folder.
+
+    Only the last stage's table is left; others are removed once the next one is written.
+    """
+    docs, before = jobs.documents(spark, folder), None
+    for _, stage in STAGES:
+        out = new_run_dir(spark, "corpus")
+        with intermediate_run_dirs(spark):
+            stage(spark, docs, folder).write.parquet(out)
+        if before:
+            remove_run_dir(spark, before)
+        docs, before = spark.read.parquet(out), out
     return docs

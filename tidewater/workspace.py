@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +34,32 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folders named inside each open ``intermediate_run_dirs`` block.
+_intermediate: list[list[str]] = []
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label)
-    return f"{shared_root(spark)}/tidewater/{safe}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/tidewater/{safe}-{uuid.uuid4().hex[:12]}"
+    for made in _intermediate:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def intermediate_run_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove the run folders made inside the block when it ends.
+
+    For a block that writes its result elsewhere; no other job of this process
+    may start meanwhile.
+    """
+    _intermediate.append([])
+    try:
+        yield
+    finally:
+        for folder in _intermediate.pop():
+            remove_run_dir(spark, folder)
 
 
 def unique_name(prefix: str) -> str:
