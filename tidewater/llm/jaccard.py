@@ -267,7 +267,7 @@ class JaccardJoin:
         wanted = self.written(self.sets.join(members.select("name").distinct(), "name", "left_semi").select("name", "text_name"), f"{name}-wanted")
         texts = self.texts.withColumn("text_name", F.xxhash64("text")).join(wanted, "text_name").groupBy("name").agg(F.first("text").alias("text"))
         sets = self.written(texts.select("name", kind("text").alias("shingles")), f"{name}-sets")
-        return self.written(members.join(sets, "name").select("region", "name", "shingles"), f"{name}-members")
+        return members.join(sets, "name").select("region", "name", "shingles")
 
     def divide(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Links to pivots of large regions, and small regions ``(region, name)`` of what is left to compare.
@@ -275,7 +275,7 @@ class JaccardJoin:
         As long as a pivot settles half of the members, another one follows. Then the rest of
         each region is dealt to blocks, and every two blocks form a region.
         """
-        reach, rows = 1 - self.percent / 100 + 1e-9, self.with_shingles(large, "large")
+        reach, rows = 1 - self.percent / 100 + 1e-9, self.written(self.with_shingles(large, "large"), "large-members")
         links, before, step = None, rows.count(), 0
         while True:
             pivots = rows.groupBy("region").agg(F.min_by(F.struct("name", "shingles"), F.xxhash64("name", F.lit(step))).alias("p"))
@@ -324,8 +324,8 @@ class JaccardJoin:
         long = self.sets.select("name", "n", F.col("long_sketch").alias("sketch"), F.explode(F.coalesce(lower, F.array(bits))).alias("bits"))
         open_rows = self.possible_groups(open_rows.join(long, "name"), "long")
         members = self.with_shingles(open_rows, "open")
-        total = members.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
-        found = members.groupBy(_shard(int(total), SHARD_SHINGLES)).applyInArrow(
+        total = open_rows.join(self.sets.select("name", "n"), "name").agg(F.sum("n")).first()[0] or 0
+        found = members.groupBy(_shard(total, SHARD_SHINGLES)).applyInArrow(
             lambda table: _join_regions(table, percent), "a bigint, b bigint")
         return found if direct is None else found.union(direct)
 
