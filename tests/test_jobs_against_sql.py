@@ -4,7 +4,7 @@ result, at sf0.01 and over the odd tables (nulls, repeats, hot keys)."""
 import pytest
 from helpers import assert_same_rows, duck
 
-from tidewater.plans import catalogs, loads, streams, words
+from tidewater.plans import catalogs, loads, streams, upkeep, words
 from tidewater.plans import statements as Q
 
 CASES = [
@@ -32,6 +32,10 @@ CASES = [
     ("stream_word_count_per_record", streams.stream_word_count_per_record, Q.STREAM_WORD_COUNT_PER_RECORD_SQL),
     ("ingest_each_message_once", loads.ingest_each_message_once, Q.INGEST_EACH_MESSAGE_ONCE_SQL),
     ("upsert_latest_record", loads.upsert_latest_record, Q.UPSERT_LATEST_RECORD_SQL),
+    ("erase_records", upkeep.erase_records, Q.ERASE_RECORDS_SQL),
+    ("publish_checked_loads", upkeep.publish_checked_loads, Q.PUBLISH_CHECKED_LOADS_SQL),
+    ("table_changes_by_load", upkeep.table_changes_by_load, Q.TABLE_CHANGES_BY_LOAD_SQL),
+    ("stream_word_count_newest", upkeep.stream_word_count_newest, Q.STREAM_WORD_COUNT_NEWEST_SQL),
     ("catalog_options_effective", catalogs.catalog_options_effective, Q.CATALOG_OPTIONS_EFFECTIVE_SQL),
     ("describe_table", catalogs.describe_table, Q.DESCRIBE_TABLE_SQL),
     ("schema_check_before_load", catalogs.schema_check_before_load, Q.SCHEMA_CHECK_SQL),

@@ -190,3 +190,36 @@ UPSERT_LATEST_RECORD_SQL = """
 SELECT id, seq, data FROM record_feed
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
 """
+
+ERASE_RECORDS_SQL = "SELECT id, data FROM record_feed WHERE id IS NULL OR id NOT BETWEEN 1 AND 9"
+
+PUBLISH_CHECKED_LOADS_SQL = """
+SELECT date_trunc('hour', received_at)::TIMESTAMP AS load_hour, id, data FROM record_feed
+WINDOW h AS (PARTITION BY date_trunc('hour', received_at))
+QUALIFY 100 * (count(*) OVER h - count(data) OVER h) <= count(*) OVER h
+"""
+
+# The newest record at the end of each day on which an id occurs, compared with the day before.
+TABLE_CHANGES_BY_LOAD_SQL = """
+WITH days AS (
+  SELECT received_at::DATE AS load_day, id, max(seq) AS seq FROM record_feed GROUP BY ALL
+),
+held AS (
+  SELECT load_day, id, max(seq) OVER (PARTITION BY id ORDER BY load_day) AS seq FROM days
+),
+texts AS (
+  SELECT load_day, id, data, row_number() OVER d AS nth, lag(data) OVER d AS old_data
+  FROM held JOIN (SELECT DISTINCT seq, data FROM record_feed) USING (seq)
+  WINDOW d AS (PARTITION BY id ORDER BY load_day)
+)
+SELECT load_day, id, CASE WHEN nth = 1 THEN 'insert' ELSE 'update' END AS change, old_data, data AS new_data
+FROM texts WHERE nth = 1 OR data IS DISTINCT FROM old_data
+"""
+
+STREAM_WORD_COUNT_NEWEST_SQL = f"""
+WITH newest AS ({UPSERT_LATEST_RECORD_SQL}),
+tok AS (
+  SELECT unnest(regexp_extract_all(lower(replace(data, chr(304), 'i' || chr(775))), '[a-z0-9_]+')) AS word FROM newest
+)
+SELECT word, count(*)::BIGINT AS cnt FROM tok GROUP BY word
+"""

@@ -180,6 +180,15 @@ def using_catalog(spark: SparkSession, name: str):
         spark.catalog.setCurrentDatabase(previous_db)
 
 
+def add_columns(spark: SparkSession, name: str, columns: Mapping[str, str]) -> None:
+    """Add the columns (name to type) that a table lacks; its stored rows have nulls there."""
+    known = {c.lower() for c, _ in table_columns(spark, name)}
+    new = ", ".join(f"{quote(c)} {kind}" for c, kind in columns.items() if c.lower() not in known)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new})")
+        spark.catalog.refreshTable(name)
+
+
 def table_columns(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(name, type) of a table's columns, in order."""
     return [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]

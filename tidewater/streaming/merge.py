@@ -3,6 +3,8 @@ once, or the newest record of every key."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,37 +42,49 @@ def append_each_once(df: DataFrame, table: str, checkpoint: str, key: str) -> No
 KEY_PARTS = 64
 
 
-def upsert_latest(df: DataFrame, table: str, checkpoint: str, key: str, version: str, parts: int = KEY_PARTS) -> None:
-    """Keep the row with the largest ``version`` of every ``key`` in a table.
+class NewestRows:
+    """A table that keeps the row with the largest ``version`` of every ``key``.
 
     ``table`` ends in a ``part INT`` partition column, which holds a hash of the key
     modulo ``parts``; the number must stay the same for one table. A null key is a key
     of its own; rows with equal key and version are copies.
-
-    Of each micro-batch only rows newer than the stored ones count, and only the parts
-    that these belong to are merged. They are written to a new folder before the
-    catalog points the parts there, so a reader sees each part before or after the merge,
-    and a failed micro-batch can be replayed at any point. Folders of which this run
-    replaced all parts are removed once a later micro-batch is done.
     """
-    made: dict[str, set[int]] = {}
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def __init__(self, table: str, key: str, version: str, parts: int = KEY_PARTS):
+        self.table, self.key, self.version, self.parts = table, key, version, parts
+        self._made: dict[str, set[int]] = {}
+
+    def merge(self, batch: DataFrame, record: Callable[[DataFrame], None] | None = None) -> None:
+        """Bring the table up to date with a batch of rows.
+
+        Only rows newer than the stored ones count, and only the parts that these belong
+        to are merged. They are written to a new folder before the catalog points the
+        parts there, so a reader sees each part before or after the merge, and a failed
+        merge can be repeated at any point. Folders of which this object replaced all
+        parts are removed once a later merge is done.
+
+        ``record`` gets the newer rows before the table changes, with the struct ``old``
+        of what they replace, null for a new key. A merge repeated after a failure may
+        pass it fewer rows, as some parts are up to date by then.
+        """
+        spark, table, key, version = batch.sparkSession, self.table, self.key, self.version
         spark.catalog.refreshTable(table)
         stored = spark.table(table)
         rest = [c for c in stored.columns if c not in (key, version, "part")]
         newest = lambda rows: rows.groupBy("part", key).agg(F.max(F.struct(version, *rest)).alias("_row"))
-        part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+        part = F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
         new = newest(batch.withColumn("part", part)).select("part", key, "_row.*").persist()
         try:
             touched = [r.part for r in new.select("part").distinct().collect()]  # at most ``parts`` numbers
-            known = stored.where(F.col("part").isin(touched)).select(F.struct(key).alias("_key"), F.col(version).alias("_stored"))
+            replaced = F.struct(version, *(rest if record else []))
+            known = stored.where(F.col("part").isin(touched)).select(F.struct(key).alias("_key"), replaced.alias("old"))
             newer = new.withColumn("_key", F.struct(key)).join(known, "_key", "left").where(
-                F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
+                F.col("old").isNull() | (F.col(version) > F.col(f"old.{version}"))).drop("_key")
             touched = [r.part for r in newer.select("part").distinct().collect()]
             if not touched:
                 return
+            if record:
+                record(newer.drop("part"))
             rows = stored.where(F.col("part").isin(touched)).unionByName(new.where(F.col("part").isin(touched)))
             folder = new_run_dir(spark, "parts")
             merged = newest(rows).select(key, "_row.*", "part").select(stored.columns)
@@ -85,13 +99,20 @@ def upsert_latest(df: DataFrame, table: str, checkpoint: str, key: str, version:
         for name in place.keys() & listed:
             spark.sql(f"ALTER TABLE {table} {place[name]} SET LOCATION '{folder}/{name}'")
         spark.catalog.refreshTable(table)
-        unused = [path for path, own in made.items() if not own]
-        for own in made.values():
+        unused = [path for path, own in self._made.items() if not own]
+        for own in self._made.values():
             own.difference_update(touched)
-        made[folder] = set(touched)
+        self._made[folder] = set(touched)
         for path in unused:
             remove_run_dir(spark, path)
-            del made[path]
+            del self._made[path]
 
-    run_to_completion(df.writeStream.foreachBatch(write_batch), checkpoint)
+
+def upsert_latest(df: DataFrame, table: str, checkpoint: str, key: str, version: str, parts: int = KEY_PARTS) -> None:
+    """Keep the newest row of every key of a stream in a table, as :class:`NewestRows` describes.
+
+    A replayed micro-batch changes nothing more.
+    """
+    newest = NewestRows(table, key, version, parts)
+    run_to_completion(df.writeStream.foreachBatch(lambda batch, _: newest.merge(batch)), checkpoint)
     df.sparkSession.catalog.refreshTable(table)
