@@ -165,14 +165,14 @@ def test_rare_secrets_are_sampled_and_kept(spark, monkeypatch):
     assert found(trees.TreeScore((), secrets.FEATURES, 1.0)) == {1200}  # a filter that selects nothing
 
 
-def test_nearest_codes_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("shard_codes", [40, 50_000])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, shard_codes):
     rng = np.random.default_rng(2)
     codes = rng.integers(-(2**63), 2**63 - 1, 600)
     codes[:60] = codes[0]  # many ties
     codes[60:90] = codes[0] ^ 5
     table = spark.createDataFrame([*enumerate(codes.tolist()), (7, int(codes[7])), (None, 1), (999, None)], "id bigint, code bigint")
-    monkeypatch.setattr(hamming_search, "SHARD_CODES", 200)
-    monkeypatch.setattr(hamming_search, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(hamming_search, "SHARD_CODES", shard_codes)
     got = collections.defaultdict(list)
     for r in hamming_search.nearest_codes(table, table.where("id % 10 = 0"), 5).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.distance, r.id))
@@ -181,6 +181,15 @@ def test_nearest_codes_equal_brute_force(spark, monkeypatch):
         apart = np.bitwise_count(codes.view(np.uint64) ^ codes.view(np.uint64)[query])
         assert found == sorted((int(d), i) for i, d in enumerate(apart) if i != query)[:5]
     assert hamming_search.nearest_codes(table.limit(0), table, 5).count() == 0
+    few = hamming_search.nearest_codes(table.where("id < 3"), table.where("id = 1"), 5).collect()
+    assert sorted(r.id for r in few) == [0, 2]
+
+
+def test_sign_codes_refuse_long_vectors(spark):
+    code = lambda n: spark.sql(f"SELECT array_repeat(1.0, {n}) AS v").select(hamming_search.sign_code(F.col("v"))).first()[0]
+    assert code(3) == 7 and code(64) == -1
+    with pytest.raises(Exception, match="at most 64"):
+        code(65)
 
 
 @pytest.mark.parametrize("depth", [0, 2, 5])
