@@ -4,6 +4,7 @@ result, at sf0.01 and over the odd tables (nulls, repeats, hot keys)."""
 import pytest
 from helpers import assert_same_rows, duck
 
+from tidewater import schemas
 from tidewater.plans import catalogs, loads, streams, upkeep, words
 from tidewater.plans import statements as Q
 
@@ -64,6 +65,18 @@ def test_refused_declarations_hold_no_rows(spark, sf001):
     assert all(r.refused and r.n_rows == 0 for r in refused)
 
 
+def test_only_fitting_declarations_are_loaded(spark):
+    rows = spark.createDataFrame([(1, "a")], schemas.RECORD)
+    fits = loads.new_record_table(spark, "fits", "number BIGINT, text STRING")
+    catalogs.load_if_declared(rows, fits)
+    assert spark.table(fits).count() == 1
+    for columns in ("id BIGINT, data VARCHAR(9)", "id STRING, data STRING", "id BIGINT"):
+        unfit = loads.new_record_table(spark, "unfit", columns)
+        with pytest.raises(catalogs.LoadRefused):
+            catalogs.load_if_declared(rows, unfit)
+        assert spark.table(unfit).count() == 0
+
+
 def test_concurrent_loads_are_seen_whole(spark, sf001):
     obs = loads.concurrent_load_isolation(spark, sf001, writers=3).collect()
     assert [(r.load_id, r.whole) for r in obs] == [("load-0", True), ("load-1", True), ("load-2", True)]

@@ -87,13 +87,11 @@ def reopen_warehouse_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     name, warehouse, db, table = _new_path_table(spark, "reopen")
     append(feed_records(spark, folder), name)
+    spark.sql(f"DROP TABLE {name}")  # forget the table; its external files stay
     other = spark.newSession()
-    other_db = unique_name("reopened")
-    path = TB.table_path(warehouse, db, table)
     for _ in range(2):
-        TB.create_database(other, other_db)
-        other.sql(f"CREATE TABLE IF NOT EXISTS {TB.qualified(other_db, table)} USING parquet LOCATION '{path}'")
-    return other.table(TB.qualified(other_db, table))
+        reopened = TB.register_path_table(other, warehouse, db, table)
+    return other.table(reopened)
 
 
 def _effective_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,13 +155,11 @@ def ingest_positional(spark: SparkSession, folder: str) -> DataFrame:
     from tidewater.plans.jobs import ingest_positional_job
 
     warehouse = new_run_dir(spark, "positional") + "/warehouse"
-    path = ingest_positional_job(spark, table_file(folder, "record_feed"), warehouse, unique_name("db"), "table1",
-                                 new_run_dir(spark, "checkpoint"))
+    db = unique_name("db")
+    ingest_positional_job(spark, table_file(folder, "record_feed"), warehouse, db, "table1", new_run_dir(spark, "checkpoint"))
+    spark.sql(f"DROP TABLE {TB.qualified(db, 'table1')}")  # forget the table; its external files stay
     other = spark.newSession()
-    other_db = unique_name("reopened")
-    TB.create_database(other, other_db)
-    other.sql(f"CREATE TABLE {TB.qualified(other_db, 'table1')} USING parquet LOCATION '{path}'")
-    return other.table(TB.qualified(other_db, "table1"))
+    return other.table(TB.register_path_table(other, warehouse, db, "table1"))
 
 
 def sink_stream_append(spark: SparkSession, folder: str) -> DataFrame:
