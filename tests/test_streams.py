@@ -14,7 +14,7 @@ from helpers import local_path
 from tidewater import schemas
 from tidewater.operators import text as T
 from tidewater.plans import loads, streams
-from tidewater.sources.tables import read_table_stream
+from tidewater.sources.tables import read_lines_stream, read_table_stream
 from tidewater.streaming import counts as C
 from tidewater.workspace import new_run_dir
 
@@ -108,6 +108,17 @@ def test_update_log_per_file_and_restart_safe(spark):
     assert Counter(rows) == Counter(expected)
 
 
+def test_state_partitions_hold_for_the_stream_only(spark):
+    folder = _land_files(spark, FILES)
+    checkpoint = new_run_dir(spark, "checkpoint")
+    table = streams.new_table(spark, "few_parts", "word STRING, cnt BIGINT, batch BIGINT", "batch")
+    before = spark.conf.getAll
+    C.log_updates(T.count_words(read_lines_stream(spark, folder, 1)), table, checkpoint, state_partitions=3)
+    assert spark.conf.getAll == before
+    parts = [p for p in os.listdir(f"{local_path(checkpoint)}/state/0") if p.isdigit()]
+    assert sorted(parts) == ["0", "1", "2"]
+
+
 def test_word_count_across_arrivals_equals_batch_count(spark):
     folder = local_path(new_run_dir(spark, "lines"))
     arrivals = [
