@@ -16,6 +16,7 @@ from tidewater.operators import text as T
 from tidewater.plans import loads, streams
 from tidewater.sources.tables import read_lines_stream, read_table_stream
 from tidewater.streaming import counts as C
+from tidewater.streaming.append import _start
 from tidewater.workspace import new_run_dir
 
 # Made-up feed rows: id 1 is hot, id None and a redelivered copy (same seq) included.
@@ -119,6 +120,31 @@ def test_state_partitions_hold_for_the_stream_only(spark):
     assert sorted(parts) == ["0", "1", "2"]
 
 
+class _OpeningQuery:
+    """A made-up query that opens its sources over three looks at its status."""
+
+    isActive = True
+
+    def __init__(self, conf, key):
+        self.conf, self.key, self.seen = conf, key, []
+
+    def start(self):
+        return self
+
+    @property
+    def status(self):
+        self.seen.append(self.conf.get(self.key, None))
+        return {"message": "Initializing sources" if len(self.seen) < 3 else "Processing new data"}
+
+
+def test_settings_hold_until_the_sources_are_open(spark):
+    query = _OpeningQuery(spark.conf, "spark.sql.shuffle.partitions")
+    before = spark.conf.getAll
+    _start(query, {query.key: "3"})
+    assert query.seen == ["3", "3", "3"]
+    assert spark.conf.getAll == before
+
+
 def test_word_count_across_arrivals_equals_batch_count(spark):
     folder = local_path(new_run_dir(spark, "lines"))
     arrivals = [
