@@ -145,6 +145,18 @@ def test_settings_hold_until_the_sources_are_open(spark):
     assert spark.conf.getAll == before
 
 
+def _names(folder):
+    return [name for _, _, names in os.walk(local_path(folder)) for name in names]
+
+
+def test_local_state_has_one_checksum_per_file(spark):
+    folder, checkpoint = _land_files(spark, FILES), new_run_dir(spark, "checkpoint")
+    C.print_updates(T.count_words(read_lines_stream(spark, folder, 1)), new_run_dir(spark, "printed"), checkpoint)
+    names = _names(f"{checkpoint}/state")
+    assert "1.delta" in names
+    assert not [n for n in names if n.endswith(".crc") and not n.startswith(".")]
+
+
 def test_word_count_across_arrivals_equals_batch_count(spark):
     folder = local_path(new_run_dir(spark, "lines"))
     arrivals = [
