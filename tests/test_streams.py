@@ -157,6 +157,17 @@ def test_local_state_has_one_checksum_per_file(spark):
     assert not [n for n in names if n.endswith(".crc") and not n.startswith(".")]
 
 
+@pytest.mark.parametrize("replay_safe", [True, False])
+def test_loaded_micro_batches_leave_data_files_only(spark, replay_safe):
+    table = loads.new_batch_log_table(spark, replay_safe)
+    before = spark.conf.getAll
+    loads.load_batches(spark, _batches_dir(spark), table, new_run_dir(spark, "checkpoint"), replay_safe=replay_safe)
+    assert spark.conf.getAll == before
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    names = [n for n in _names(place) if not n.startswith(".")]
+    assert names and all(n.startswith("part-") for n in names)
+
+
 def test_word_count_across_arrivals_equals_batch_count(spark):
     folder = local_path(new_run_dir(spark, "lines"))
     arrivals = [
