@@ -157,6 +157,13 @@ def test_local_state_has_one_checksum_per_file(spark):
     assert not [n for n in names if n.endswith(".crc") and not n.startswith(".")]
 
 
+def test_printed_micro_batches_hold_lines_only(spark):
+    folder, out = _land_files(spark, FILES), new_run_dir(spark, "printed")
+    C.print_updates(T.count_words(read_lines_stream(spark, folder, 1)), out, new_run_dir(spark, "checkpoint"))
+    names = [n for n in _names(out) if not n.startswith(".")]
+    assert names and all(n.startswith("part-") for n in names)
+
+
 @pytest.mark.parametrize("replay_safe", [True, False])
 def test_loaded_micro_batches_leave_data_files_only(spark, replay_safe):
     table = loads.new_batch_log_table(spark, replay_safe)
