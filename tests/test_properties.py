@@ -48,3 +48,18 @@ def test_tokens_counts_and_running_counts(spark, lines):
         seen[w] += 1
         want.append((i, p, w, seen[w]))
     assert sorted(map(tuple, run.select("line_id", "pos", "word", "cnt").collect())) == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=LINES)
+def test_pieces_of_split_lines(spark, lines):
+    lines = [*lines, None, "", " ", "\n", "\r\n", " \na", "a\n", "a", "a", "é😀b"]
+    want = []
+    for i, s in enumerate(lines):
+        pieces = [] if s is None else re.split("[^A-Za-z0-9_]+", s)
+        while s and pieces and not pieces[-1]:
+            pieces.pop()
+        want += [(i, p, w) for p, w in enumerate(pieces)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    assert sorted(map(tuple, T.split_lines(df).collect())) == want
+    assert sorted(map(tuple, T.pieces_non_empty(df).collect())) == [r for r in want if r[2]]

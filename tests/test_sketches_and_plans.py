@@ -73,6 +73,11 @@ def test_lower_casing_and_well_split_tables_are_not_shuffled(spark, sf001):
     assert "Exchange" in _plan(spread(spark.range(0, 100, numPartitions=1)))
 
 
+def test_a_line_is_matched_once_for_its_non_empty_pieces(spark, sf001):
+    [generate] = [line for line in _plan(words.filter_non_empty(spark, sf001)).splitlines() if "Generate posexplode" in line]
+    assert generate.count("value#") == 1
+
+
 def test_running_total_shuffles_its_rows_once(spark):
     from tidewater.operators.keyed import running_total
 

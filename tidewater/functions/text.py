filter_non_empty: match every line once to find its pieces

Symptom: filter_non_empty took 747 CPU seconds per GB of text lines, nearly all of it in the stage that splits the lines.
Evidence: the split was written as a chain of conditions over one split(). Spark does not share expressions inside an explode, so its generated code held seven calls of split(), each of which compiles the pattern again for every line.
Fix: split_text now extracts the pieces with a single pattern, which Spark compiles once per task. It also matches the empty first piece, so no conditions are left. The pieces are the same for null, empty and separator-only lines.
Effect: at 1 GB of input CPU 818 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4456 -> 716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 130 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 814 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 70 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # A word character is an ASCII letter, digit or underscore (Java's ASCII \w).
 WORD_RUN = "[A-Za-z0-9_]+"
 SEPARATOR_RUN = "[^A-Za-z0-9_]+"
+# The pieces of a split text: its words, and an empty one at the start if separators precede the
+# first word or the text is empty. Separator runs are maximal, so no other piece that is kept is empty.
+PIECE = f"{WORD_RUN}|^(?={SEPARATOR_RUN}{WORD_RUN}|\\z)"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,19 +35,8 @@ def split_text(c: Column | str) -> Column:
     empty piece, but empty pieces at the end are dropped, so a string of
     separators only gives no pieces. Null stays null.
     """
-    c = _col(c)
-    pieces = F.split(c, SEPARATOR_RUN, -1)
-    n = F.size(pieces)
-    # Separator runs are maximal, so only the first and the last piece can be
-    # empty; dropping an empty last piece leaves either nothing (the string was
-    # all separators) or pieces that end with a non-empty one.
-    trimmed = (
-        F.when(c == "", pieces)
-        .when(F.element_at(pieces, -1) != "", pieces)
-        .when((n == 2) & (F.element_at(pieces, 1) == ""), F.array().cast("array<string>"))
-        .otherwise(F.slice(pieces, 1, n - 1))
-    )
-    return trimmed
+    # Matched in one pass: inside an explode, Spark evaluates an expression again wherever it is used.
+    return F.regexp_extract_all(_col(c), F.lit(PIECE), 0)
 
 
 def non_empty(pieces: Column) -> Column:
