@@ -73,8 +73,9 @@ def test_lower_casing_and_well_split_tables_are_not_shuffled(spark, sf001):
     assert "Exchange" in _plan(spread(spark.range(0, 100, numPartitions=1)))
 
 
-def test_a_line_is_matched_once_for_its_non_empty_pieces(spark, sf001):
-    [generate] = [line for line in _plan(words.filter_non_empty(spark, sf001)).splitlines() if "Generate posexplode" in line]
+@pytest.mark.parametrize("job", [words.text_split, words.filter_non_empty])
+def test_a_line_is_matched_once_for_its_pieces(spark, sf001, job):
+    [generate] = [line for line in _plan(job(spark, sf001)).splitlines() if "Generate posexplode" in line]
     assert generate.count("value#") == 1
 
 
