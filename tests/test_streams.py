@@ -77,6 +77,41 @@ def test_per_record_counts_resume_with_new_input(spark):
     assert got == _expected_running(FEED_ROWS)
 
 
+def test_rows_that_keep_only_their_key_are_counted_before_they_are_numbered(spark, monkeypatch):
+    landing = new_run_dir(spark, "feed")
+    chunks = [FEED_ROWS[:40], [], FEED_ROWS[40:]]
+    for k, chunk in enumerate(chunks):
+        _land_feed(spark, landing, chunk, k)
+    table = streams.new_table(spark, "id_updates", "id BIGINT, cnt BIGINT, batch BIGINT", "batch")
+    checkpoint = new_run_dir(spark, "checkpoint")
+    total, write, numbered, failures = C.running_total, C._KeyedTotals.write, [], [True]
+
+    def counted_total(df, **options):
+        numbered.append(df.count())
+        return total(df, **options)
+
+    def write_after_a_failure(self, *args):
+        if failures:
+            failures.clear()
+            raise RuntimeError("made up for the test: the updates are stored, the totals are not")
+        write(self, *args)
+
+    monkeypatch.setattr(C, "running_total", counted_total)
+    monkeypatch.setattr(C._KeyedTotals, "write", write_after_a_failure)
+    monkeypatch.setattr(C, "TOTALS_AT_ONCE", 4)  # the frequent id has more rows than that in either file
+
+    def run():
+        feed = read_table_stream(spark, landing, schemas.RECORD_FEED, max_files_per_trigger=1)
+        C.append_per_record_counts(feed.select("seq", "id"), "id", "seq", ["id"], table, checkpoint)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    got = Counter(tuple(r) for r in spark.table(table).select("id", "cnt").collect())
+    assert got == Counter((i, n) for _, i, n in _expected_running(FEED_ROWS).elements())
+    assert max(numbered) <= len({i for _, i in FEED_ROWS})
+
+
 # Made-up text files; the last one has no words at all.
 FILES = [
     ["The cat", "the HAT", ""],
